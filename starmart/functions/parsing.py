@@ -27,8 +27,8 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def trim_space(c: ColumnOrName) -> Column:
-    """Removes leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Removes leading and trailing white space (any Unicode white space)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def hash_key(*parts: ColumnOrName, null_safe: bool = False) -> Column:

@@ -1,33 +1,26 @@
 """Jobs that build, check and store the reporting marts.
 
-A declared mart is stored in the session catalog (database ``starmart``) as a
-Parquet table with its declared column types, ordered by its key.  Loading a
-mart empties the table and fills it in one ``INSERT OVERWRITE``; the table is
-never dropped.
+A declared mart is stored in the session catalog (one database per data
+folder) as a Parquet table with its declared column types, ordered by its
+key.  Loading a mart empties the table and fills it in one
+``INSERT OVERWRITE``; the table is never dropped.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks, marts
 from starmart.operators.relational import row_counts
-from starmart.plans.inputs import landing_records, staged_records, star_frames
-from starmart.plans.star_jobs import STAR_TABLES, store_star
-from starmart.sources.catalog import DEFAULT_DATABASE, create_mart_tables, truncate_reload
-from starmart.sources.tables import Warehouse
-
-log = logging.getLogger(__name__)
+from starmart.plans.inputs import staged_records, star_frames
+from starmart.plans.model import mart_database, model_warehouse, stored_star, store_marts
+from starmart.sources.catalog import create_mart_tables, truncate_reload
 
-MART_TABLES = tuple(marts.MART_SCHEMAS)
 
-
-def reload_mart_frame(spark: SparkSession, name: str, rows: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Empties declared mart ``name`` and loads ``rows``; returns the stored table."""
-    warehouse = Warehouse(spark)
-    create_mart_tables(spark, warehouse, {name: marts.MART_SCHEMAS[name]}, database)
+def reload_mart_frame(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Empties declared mart ``name`` of ``data_dir``'s model and loads ``rows``; returns the stored table."""
+    database = mart_database(data_dir)
+    create_mart_tables(spark, model_warehouse(spark, data_dir), {name: marts.MART_SCHEMAS[name]}, database)
     return truncate_reload(
         spark, rows, f"`{database}`.`{name}`", marts.MART_SCHEMAS[name], marts.MART_KEYS[name]
     )
@@ -35,7 +28,7 @@ def reload_mart_frame(spark: SparkSession, name: str, rows: DataFrame, database:
 
 def _mart_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     built = marts.build_marts(star_frames(spark, data_dir))[name]
-    return reload_mart_frame(spark, name, built)
+    return reload_mart_frame(spark, data_dir, name, built)
 
 
 def product_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,56 +82,21 @@ def null_safe_product_sales_mart(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def check_mart_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULLs in mart columns declared non-nullable, per table and column."""
+    """NULLs in mart columns declared non-nullable, per table and column, before any load."""
     return checks.check_mart_not_null(marts.build_marts(star_frames(spark, data_dir)), marts.MART_SCHEMAS)
 
 
-def store_marts(
-    spark: SparkSession,
-    star: dict[str, DataFrame],
-    warehouse: Warehouse,
-    *,
-    allow_nulls: bool = False,
-    database: str = DEFAULT_DATABASE,
-) -> dict[str, DataFrame]:
-    """Builds the six marts, checks them and loads each into its declared table.
-
-    The NOT NULL check runs before any table is touched.  By default a
-    violation stops the load with ``MartNullError``; with ``allow_nulls`` the
-    violations are stored as table ``mart_null_violations`` and the marts are
-    loaded as built, so their totals still reconcile with the fact.
-    """
-    built = marts.build_marts(star)
-    violations = checks.check_mart_not_null(built, marts.MART_SCHEMAS)
-    warehouse.save(violations, "mart_null_violations")
-    found = warehouse.load("mart_null_violations")
-    if not found.isEmpty():
-        if not allow_nulls:
-            raise checks.MartNullError(
-                "marts hold NULLs in non-nullable columns; see table mart_null_violations"
-            )
-        log.warning("loading marts with NULLs in non-nullable columns; see mart_null_violations")
-    create_mart_tables(spark, warehouse, marts.MART_SCHEMAS, database)
-    stored = {}
-    for name, rows in built.items():
-        stored[name] = truncate_reload(
-            spark, rows, f"`{database}`.`{name}`", marts.MART_SCHEMAS[name], marts.MART_KEYS[name]
-        )
-    return stored
-
-
-def _stored_or_built_star(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
-    if all(warehouse.exists(name) for name in STAR_TABLES):
-        return {name: warehouse.load(name) for name in STAR_TABLES}
-    return store_star(spark, landing_records(spark, data_dir), warehouse)
-
-
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the six marts from the stored star schema, loads them and reports row counts.
 
     Undated sales form a (NULL, NULL) month by definition, so this job loads
     with ``allow_nulls`` and keeps the violation report beside the marts.
     """
-    warehouse = Warehouse(spark)
-    stored = store_marts(spark, _stored_or_built_star(spark, data_dir, warehouse), warehouse, allow_nulls=True)
+    stored = store_marts(
+        spark,
+        stored_star(spark, data_dir),
+        model_warehouse(spark, data_dir),
+        mart_database(data_dir),
+        allow_nulls=True,
+    )
     return row_counts(stored)

@@ -1,7 +1,7 @@
 """Jobs that stage the landing table and build and store the star schema.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame.  Jobs that
-build a star table store it in the session's warehouse, replacing the earlier
+build a star table store it in the warehouse of its data folder, replacing the earlier
 content, and return the stored table.
 """
 
@@ -12,17 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import star
 from starmart.operators.relational import row_counts
 from starmart.plans.inputs import landing_records, staged_records
-from starmart.sources.tables import Warehouse
-
-STAR_TABLES = (
-    "dim_customer",
-    "dim_seller",
-    "dim_product",
-    "dim_store",
-    "dim_supplier",
-    "dim_date",
-    "fact_sales",
-)
+from starmart.plans.model import model_warehouse, store_star
 
 
 def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,63 +21,48 @@ def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.staged_view(staged_records(spark, data_dir))
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    warehouse = Warehouse(spark)
+def _store(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    warehouse = model_warehouse(spark, data_dir)
     warehouse.save(df, name)
     return warehouse.load(name)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and returns the customer dimension: one row per hashed email."""
-    return _store(spark, star.dim_customer(staged_records(spark, data_dir)), "dim_customer")
+    return _store(spark, data_dir, star.dim_customer(staged_records(spark, data_dir)), "dim_customer")
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and returns the seller dimension: one row per hashed seller email."""
-    return _store(spark, star.dim_seller(staged_records(spark, data_dir)), "dim_seller")
+    return _store(spark, data_dir, star.dim_seller(staged_records(spark, data_dir)), "dim_seller")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and returns the product dimension: one row per hashed five-part key."""
-    return _store(spark, star.dim_product(staged_records(spark, data_dir)), "dim_product")
+    return _store(spark, data_dir, star.dim_product(staged_records(spark, data_dir)), "dim_product")
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and returns the store dimension: one row per hashed name and city."""
-    return _store(spark, star.dim_store(staged_records(spark, data_dir)), "dim_store")
+    return _store(spark, data_dir, star.dim_store(staged_records(spark, data_dir)), "dim_store")
 
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and returns the supplier dimension: one row per hashed name and city."""
-    return _store(spark, star.dim_supplier(staged_records(spark, data_dir)), "dim_supplier")
+    return _store(spark, data_dir, star.dim_supplier(staged_records(spark, data_dir)), "dim_supplier")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and returns the date dimension: one row per distinct parsed sale date."""
-    return _store(spark, star.dim_date(staged_records(spark, data_dir)), "dim_date")
+    return _store(spark, data_dir, star.dim_date(staged_records(spark, data_dir)), "dim_date")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and returns the sales fact: one row per landed line with a unique sale id."""
-    return _store(spark, star.fact_sales(staged_records(spark, data_dir)), "fact_sales")
-
-
-def store_star(spark: SparkSession, landing: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Parses the landing table once and stores the six dimensions, then the fact.
-
-    The staged lines are checkpointed to the warehouse first, so the seven
-    writes read parsed rows instead of re-parsing the landing table seven
-    times, and a lost executor recomputes from the checkpoint rather than
-    from the landed text.
-    """
-    warehouse.save(star.stage_sales(landing), "_staged")
-    staged = warehouse.load("_staged")
-    for name, df in star.build_star(staged).items():
-        warehouse.save(df, name)
-    return {name: warehouse.load(name) for name in STAR_TABLES}
+    return _store(spark, data_dir, star.fact_sales(staged_records(spark, data_dir)), "fact_sales")
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds and stores the six dimensions and the fact, and reports each table's row count."""
-    stored = store_star(spark, landing_records(spark, data_dir), Warehouse(spark))
+    stored = store_star(spark, landing_records(spark, data_dir), model_warehouse(spark, data_dir))
     return row_counts(stored)

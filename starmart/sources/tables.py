@@ -8,7 +8,9 @@ given, else a folder inside the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -67,6 +69,15 @@ class Warehouse:
         self.spark = spark
         self.root = (root or warehouse_dir(spark)).rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+        """The warehouse of the model built from the landed tables in ``data_dir``.
+
+        Models of different data folders live side by side under the session's
+        warehouse root, so building one never overwrites another.
+        """
+        return cls(spark, f"{warehouse_dir(spark).rstrip('/')}/{source_tag(data_dir)}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -111,3 +122,10 @@ class Warehouse:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"starmart-{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def source_tag(data_dir: str) -> str:
+    """A short, stable, identifier-safe name for a data folder."""
+    base = re.sub(r"[^0-9a-zA-Z]+", "_", os.path.basename(data_dir.rstrip("/"))).strip("_").lower() or "data"
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:8]
+    return f"{base}_{digest}"
