@@ -80,3 +80,55 @@ def row_counts(frames: dict[str, DataFrame], name_col: str = "table_name", count
         df.agg(F.count(F.lit(1)).alias(count_col)).select(F.lit(name).alias(name_col), F.col(count_col))
         for name, df in frames.items()
     )
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], position: str = "_pos") -> DataFrame:
+    """Adds each row's 0-based position in the total order ``order`` without a single-task sort.
+
+    Rows are range-partitioned on the order (so even one very frequent key
+    spreads over several tasks) and sorted within partitions; the partition
+    number and in-partition index then give a local position, and a prefix
+    sum over per-partition row counts (one row per partition, broadcast)
+    turns it into a global one.  ``order`` must be a total order for the
+    positions to be deterministic.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_mono", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright(F.col("_mono"), 33).alias("_part"),
+        (F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"),
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    ).fillna(0, ["_offset"])
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(position, F.col("_offset") + F.col("_local"))
+        .drop("_mono", "_part", "_local", "_offset")
+    )
+
+
+def ntile_from_position(position: Column, total: Column, buckets: int) -> Column:
+    """1-based bucket of a 0-based position among ``total`` rows split into ``buckets``
+    buckets whose sizes differ by at most one, earlier buckets larger."""
+    small = F.floor(total / buckets)
+    big_count = total - small * buckets
+    big_span = big_count * (small + 1)
+    in_big = F.floor(position / (small + 1)) + 1
+    in_small = big_count + F.floor((position - big_span) / F.greatest(small, F.lit(1))) + 1
+    return F.when(position < big_span, in_big).otherwise(in_small).cast("int")
+
+
+def distributed_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
+    """Adds column ``name``: the ``ntile(buckets)`` of each row over the whole frame in ``order``,
+    computed from global positions rather than a one-partition window."""
+    positioned = global_positions(df, order, "_ntile_pos").withColumn("_ntile_key", F.lit(0))
+    total = df.agg(F.count(F.lit(1)).alias("_ntile_total")).withColumn("_ntile_key", F.lit(0))
+    return (
+        positioned.join(F.broadcast(total), "_ntile_key")
+        .drop("_ntile_key")
+        .withColumn(name, ntile_from_position(F.col("_ntile_pos"), F.col("_ntile_total"), buckets))
+        .drop("_ntile_pos", "_ntile_total")
+    )
