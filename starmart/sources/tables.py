@@ -81,6 +81,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def child(self, name: str) -> "Warehouse":
+        """A warehouse in a sub-folder, for a pipeline that keeps tables of its own."""
+        return Warehouse(self.spark, self.path(name))
+
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
@@ -119,6 +123,37 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
 
+BATCH_COLUMN = "load_batch"
+
+
+class BatchedTable:
+    """An append-only table whose appends become visible only once committed.
+
+    Each append writes its rows into partition ``load_batch=<batch>``; readers
+    name the committed batches, which the owning pipeline records in a log
+    after the append succeeded.  A run stopped part-way leaves an uncommitted
+    partition that no reader sees, and its rerun appends under a new batch, so
+    no row is ever visible twice.  The batch filter is a partition filter, so
+    skipped batches are never listed or read.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse = warehouse
+        self.name = name
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self.name)
+
+    def append(self, df: DataFrame, batch: str) -> None:
+        rows = df.withColumn(BATCH_COLUMN, F.lit(batch))
+        rows.write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.warehouse.path(self.name))
+
+    def read(self, batches: Sequence[str]) -> DataFrame:
+        """Rows of the given batches, without the batch column."""
+        stored = self.warehouse.load(self.name)
+        return stored.where(F.col(BATCH_COLUMN).isin(list(batches))).drop(BATCH_COLUMN)
+
+
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"starmart-{purpose}-{uuid.uuid4().hex[:12]}")
