@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators import analytics
+from starmart.operators import analytics, sketches
 from starmart.plans.inputs import mart_frames, staged_records, star_frames
 
 
@@ -112,3 +113,10 @@ def sales_after_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
     return analytics.customer_rfm_segments(staged_records(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least one percent of all sale lines, from one bounded-memory pass."""
+    staged = staged_records(spark, data_dir)
+    found = sketches.frequent_items(staged, "product_id", share=0.01, error=0.001)
+    return found.select(F.col("item").alias("product_id"), F.col("approx_count").alias("approx_lines"))
