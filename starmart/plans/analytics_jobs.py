@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import analytics, sketches
+from starmart.operators import analytics, forecast, sketches
 from starmart.plans.inputs import mart_frames, staged_records, star_frames
 
 
@@ -120,3 +120,9 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staged_records(spark, data_dir)
     found = sketches.frequent_items(staged, "product_id", share=0.01, error=0.001)
     return found.select(F.col("item").alias("product_id"), F.col("approx_count").alias("approx_lines"))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue forecast for the three months after the latest month in the data."""
+    staged = staged_records(spark, data_dir)
+    return forecast.monthly_revenue_forecast(staged, star_frames(spark, data_dir)["dim_store"], horizon=3)
