@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import analytics, forecast, sketches
 from starmart.plans.inputs import mart_frames, staged_records, star_frames
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL
 
 
 def revenue_rollup_country_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +127,111 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue forecast for the three months after the latest month in the data."""
     staged = staged_records(spark, data_dir)
     return forecast.monthly_revenue_forecast(staged, star_frames(spark, data_dir)["dim_store"], horizon=3)
+
+
+# Reference SQL (DuckDB, over the landed tables by name) for the calendar and
+# customer analytics.  Months are numbered year * 12 + month - 1 so that the
+# month before January is December of the year before.
+
+# Revenue, units and sales per calendar quarter; undated lines form one group.
+QUARTERLY_SALES_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL}
+SELECT
+    CAST(year(sale_day) AS INTEGER) AS year,
+    CAST(quarter(sale_day) AS INTEGER) AS quarter,
+    CAST(sum(total_price) AS DECIMAL(18, 2)) AS revenue,
+    CAST(sum(quantity) AS BIGINT) AS units,
+    count(*) AS sales
+FROM parsed_lines
+GROUP BY ALL
+"""
+
+_DATED_MONTHS_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL},
+months AS (
+    SELECT
+        CAST(year(sale_day) AS INTEGER) AS year,
+        CAST(month(sale_day) AS INTEGER) AS month,
+        CAST(sum(total_price) AS DECIMAL(18, 2)) AS revenue,
+        count(*) AS sales
+    FROM parsed_lines
+    WHERE sale_day IS NOT NULL
+    GROUP BY ALL
+)
+"""
+
+# Each dated month's revenue beside the calendar month before it and the change.
+MONTH_OVER_MONTH_GROWTH_SQL = f"""
+{_DATED_MONTHS_SQL}
+SELECT
+    m.year,
+    m.month,
+    m.revenue,
+    p.revenue AS prev_revenue,
+    CASE WHEN p.revenue <> 0
+         THEN CAST(m.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) END AS growth
+FROM months AS m
+LEFT JOIN months AS p ON p.year * 12 + p.month = m.year * 12 + m.month - 1
+"""
+
+# Year-to-date revenue and sales, month by month.
+YEAR_TO_DATE_REVENUE_SQL = f"""
+{_DATED_MONTHS_SQL}
+SELECT
+    year,
+    month,
+    revenue,
+    CAST(sum(revenue) OVER to_date AS DECIMAL(18, 2)) AS ytd_revenue,
+    CAST(sum(sales) OVER to_date AS BIGINT) AS ytd_sales
+FROM months
+WINDOW to_date AS (PARTITION BY year ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_CUSTOMER_MONTHS_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL},
+customer_months AS (
+    SELECT DISTINCT customer_key, year(sale_day) * 12 + month(sale_day) - 1 AS month_number
+    FROM parsed_lines
+    WHERE sale_day IS NOT NULL
+),
+first_months AS (
+    SELECT customer_key, min(month_number) AS first_month
+    FROM customer_months
+    GROUP BY customer_key
+)
+"""
+
+# Per dated month: buying customers, those who bought in an earlier month, and the rate.
+REPEAT_CUSTOMER_RATE_SQL = f"""
+{_CUSTOMER_MONTHS_SQL}
+SELECT
+    CAST(c.month_number // 12 AS INTEGER) AS year,
+    CAST(c.month_number % 12 + 1 AS INTEGER) AS month,
+    count(*) AS customers,
+    count(*) FILTER (WHERE f.first_month < c.month_number) AS returning,
+    CAST(count(*) FILTER (WHERE f.first_month < c.month_number) AS DOUBLE) / count(*) AS repeat_rate
+FROM customer_months AS c
+JOIN first_months AS f USING (customer_key)
+GROUP BY c.month_number
+"""
+
+# First-purchase-month cohorts and how many of each buy in each later month.
+COHORT_RETENTION_SQL = f"""
+{_CUSTOMER_MONTHS_SQL},
+cohort_sizes AS (
+    SELECT first_month, count(*) AS cohort_size
+    FROM first_months
+    GROUP BY first_month
+)
+SELECT
+    CAST(f.first_month // 12 AS INTEGER) AS cohort_year,
+    CAST(f.first_month % 12 + 1 AS INTEGER) AS cohort_month,
+    CAST(c.month_number - f.first_month AS INTEGER) AS months_since,
+    s.cohort_size,
+    count(*) AS active,
+    CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM customer_months AS c
+JOIN first_months AS f USING (customer_key)
+JOIN cohort_sizes AS s USING (first_month)
+GROUP BY f.first_month, c.month_number, s.cohort_size
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks, quality
 from starmart.operators.marts import MART_KEYS
+from starmart.functions.record import RECORD_COLUMNS
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL
 from starmart.plans.inputs import landing_files, landing_records, staged_records
 from starmart.plans.model import model_warehouse, stored_marts, stored_star
 
@@ -91,3 +93,107 @@ def validate_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = warehouse.load("header_checks")
     warehouse.save(checked.where(~F.col("valid")), "quarantined_landings")
     return checked
+
+
+# Reference SQL (DuckDB, over the landed tables by name) for the checks.
+
+# Lines per arrival month and delay band, with their revenue.
+LATE_ARRIVAL_BANDS_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL},
+banded AS (
+    SELECT
+        CAST(year(received_at) AS INTEGER) AS arrival_year,
+        CAST(month(received_at) AS INTEGER) AS arrival_month,
+        CASE
+            WHEN sale_day IS NULL THEN 'undated'
+            WHEN CAST(received_at AS DATE) - sale_day < 0 THEN 'future'
+            WHEN CAST(received_at AS DATE) - sale_day <= 7 THEN 'same_week'
+            WHEN CAST(received_at AS DATE) - sale_day <= 30 THEN 'same_month'
+            WHEN CAST(received_at AS DATE) - sale_day <= 365 THEN 'late'
+            ELSE 'very_late'
+        END AS band,
+        total_price
+    FROM parsed_lines
+)
+SELECT arrival_year, arrival_month, band, count(*) AS lines,
+       CAST(sum(total_price) AS DECIMAL(18, 2)) AS revenue
+FROM banded
+GROUP BY ALL
+"""
+
+# Files landed more than once under one name, with all their landed lines.
+RESENT_FILES_SQL = """
+WITH landings AS (
+    SELECT source_file, count(*) AS landings,
+           min(received_at) AS first_received_at, max(received_at) AS last_received_at
+    FROM landing_files
+    GROUP BY source_file
+    HAVING count(*) > 1
+),
+lines AS (
+    SELECT source_file, count(*) AS landed_rows FROM sale_records GROUP BY source_file
+)
+SELECT l.source_file, l.landings, l.first_received_at, l.last_received_at,
+       coalesce(n.landed_rows, 0) AS landed_rows
+FROM landings AS l
+LEFT JOIN lines AS n USING (source_file)
+"""
+
+# Each landing's declared line count against the lines that landed with it.
+FILE_COUNT_RECONCILIATION_SQL = """
+WITH lines AS (
+    SELECT source_file, received_at, count(*) AS landed_rows
+    FROM sale_records
+    GROUP BY source_file, received_at
+)
+SELECT
+    f.file_id,
+    f.source_file,
+    f.declared_rows,
+    coalesce(n.landed_rows, 0) AS landed_rows,
+    coalesce(n.landed_rows, 0) - f.declared_rows AS difference,
+    coalesce(n.landed_rows, 0) - f.declared_rows = 0 AS matches
+FROM landing_files AS f
+LEFT JOIN lines AS n ON n.source_file = f.source_file AND n.received_at = f.received_at
+"""
+
+# Groups of landed lines equal in every record column (NULL equal to NULL),
+# named by the copy that arrived first.
+DUPLICATE_LINE_GROUPS_SQL = f"""
+SELECT
+    first(source_file ORDER BY received_at, source_file) AS source_file,
+    id,
+    count(*) AS copies,
+    count(DISTINCT struct_pack(f := source_file, t := received_at)) AS landings
+FROM sale_records
+GROUP BY {", ".join(RECORD_COLUMNS)}
+HAVING count(*) > 1
+"""
+
+# Landing, fact and dimension row counts: one dimension row per distinct hashed
+# key, where a key is its non-NULL parts in order.
+STAR_ROW_COUNTS_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL},
+counts AS (
+    SELECT 1 AS pos, 'landing' AS table_name, count(*) AS row_count FROM sale_records
+    UNION ALL SELECT 2, 'fact_sales', count(*) FROM parsed_lines
+    UNION ALL SELECT 3, 'dim_customer', count(DISTINCT customer_key) FROM parsed_lines
+    UNION ALL SELECT 4, 'dim_seller', count(DISTINCT coalesce('email:' || seller_email, 'no email'))
+        FROM parsed_lines
+    UNION ALL SELECT 5, 'dim_product', count(DISTINCT list_filter(
+        [product_name, product_brand, product_category, product_color, product_size], lambda x: x IS NOT NULL))
+        FROM parsed_lines
+    UNION ALL SELECT 6, 'dim_store', count(DISTINCT list_filter([store_name, store_city], lambda x: x IS NOT NULL))
+        FROM parsed_lines
+    UNION ALL SELECT 7, 'dim_supplier', count(DISTINCT list_filter([supplier_name, supplier_city], lambda x: x IS NOT NULL))
+        FROM parsed_lines
+    UNION ALL SELECT 8, 'dim_date', count(DISTINCT sale_day) FROM parsed_lines
+)
+SELECT
+    table_name,
+    row_count,
+    (SELECT row_count FROM counts WHERE table_name = 'fact_sales')
+        = (SELECT row_count FROM counts WHERE table_name = 'landing') AS fact_matches_landing
+FROM counts
+ORDER BY pos
+"""

@@ -14,6 +14,7 @@ from starmart.operators import checks, marts
 from starmart.operators.relational import row_counts
 from starmart.plans.inputs import staged_records, star_frames
 from starmart.plans.model import mart_database, model_warehouse, stored_star, store_marts
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL, mean_money_sql
 from starmart.sources.catalog import create_mart_tables, truncate_reload
 
 
@@ -100,3 +101,19 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         allow_nulls=True,
     )
     return row_counts(stored)
+
+
+# Reference SQL (DuckDB, over the landed tables by name) for the monthly mart:
+# revenue, sales and the exact money mean per sale year and month, undated lines
+# forming one group.
+MONTHLY_SALES_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL}
+SELECT
+    CAST(year(sale_day) AS INTEGER) AS year,
+    CAST(month(sale_day) AS INTEGER) AS month,
+    CAST(sum(total_price) AS DECIMAL(18, 2)) AS total_revenue,
+    count(*) AS order_count,
+    {mean_money_sql("sum(total_price)", "count(total_price)")} AS avg_order_size
+FROM parsed_lines
+GROUP BY ALL
+"""

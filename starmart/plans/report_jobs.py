@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import reports
 from starmart.operators.marts import build_marts
 from starmart.plans.inputs import landing_records, mart_frames, star_frames
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -82,3 +83,17 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = SAMPLE_ADHOC_SQL) -
     star = star_frames(spark, data_dir)
     tables = {"landing": landing_records(spark, data_dir), **star, **build_marts(star)}
     return reports.adhoc_sql(spark, tables, sql)
+
+
+# Reference SQL (DuckDB) for the monthly trend: revenue per sale month in
+# calendar order, the undated group last.
+MONTHLY_REVENUE_TREND_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL}
+SELECT
+    CAST(year(sale_day) AS INTEGER) AS year,
+    CAST(month(sale_day) AS INTEGER) AS month,
+    CAST(sum(total_price) AS DECIMAL(18, 2)) AS total_revenue
+FROM parsed_lines
+GROUP BY ALL
+ORDER BY year NULLS LAST, month NULLS LAST
+"""
