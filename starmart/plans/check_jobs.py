@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import checks, quality
 from starmart.operators.marts import MART_KEYS
 from starmart.functions.record import RECORD_COLUMNS
-from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL, date_sql, integer_sql, money_sql
 from starmart.plans.inputs import landing_files, landing_records, staged_records
 from starmart.plans.model import model_warehouse, stored_marts, stored_star
 
@@ -197,3 +197,45 @@ SELECT
 FROM counts
 ORDER BY pos
 """
+
+# Landed lines whose sale date, quantity or total is present but does not parse,
+# naming the failing fields in that order.
+UNPARSEABLE_LINES_SQL = f"""
+SELECT source_file, id, received_at, bad_columns
+FROM (
+    SELECT
+        source_file,
+        id,
+        received_at,
+        list_filter([
+            CASE WHEN sale_date IS NOT NULL AND {date_sql("sale_date")} IS NULL THEN 'sale_date' END,
+            CASE WHEN sale_quantity IS NOT NULL AND {integer_sql("sale_quantity")} IS NULL THEN 'sale_quantity' END,
+            CASE WHEN sale_total_price IS NOT NULL AND {money_sql("sale_total_price")} IS NULL
+                 THEN 'sale_total_price' END
+        ], lambda x: x IS NOT NULL) AS bad_columns
+    FROM sale_records
+)
+WHERE len(bad_columns) > 0
+"""
+
+# Customer emails that differ only in case or surrounding white space.
+EMAIL_VARIANTS_SQL = r"""
+SELECT
+    lower(regexp_replace(customer_email, '^\s+|\s+$', '', 'g')) AS normal_email,
+    count(DISTINCT customer_email) AS variants,
+    count(*) AS lines
+FROM sale_records
+WHERE customer_email IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT customer_email) > 1
+"""
+
+# Products whose expiry text has the M/d/yyyy form but names a day that does not exist.
+IMPOSSIBLE_EXPIRY_DATES_SQL = """
+SELECT product_name, product_brand, product_category, product_color, product_size,
+       product_expiry_date, count(*) AS lines
+FROM sale_records
+WHERE regexp_full_match(product_expiry_date, '(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/[0-9]{4}')
+  AND try_strptime(product_expiry_date, '%m/%d/%Y') IS NULL
+GROUP BY ALL
+"""

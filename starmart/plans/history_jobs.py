@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import corrections, history
 from starmart.plans.inputs import landing_records, sale_corrections, staged_records
 from starmart.plans.model import model_warehouse
+from starmart.plans.parsed_lines_sql import date_sql, integer_sql, money_sql
 
 
 def apply_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,41 @@ def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = model_warehouse(spark, data_dir)
     warehouse.save(history.product_history(staged_records(spark, data_dir)), "product_history", sort_keys=("product_id", "version"))
     return warehouse.load("product_history")
+
+
+# Reference SQL (DuckDB, over the landed tables by name) for the corrections
+# merge: the latest valid correction per line deletes it or replaces its
+# non-NULL texts, and the resulting texts are parsed.
+CORRECTED_SALES_SQL = f"""
+WITH latest AS (
+    SELECT source_file, id, lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS action,
+           sale_date, sale_quantity, sale_total_price
+    FROM sale_corrections
+    WHERE lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) IN ('update', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY source_file, id ORDER BY corrected_at DESC, correction_id DESC) = 1
+),
+merged AS (
+    SELECT
+        r.source_file,
+        r.id,
+        r.received_at,
+        CASE WHEN c.action = 'update' THEN coalesce(c.sale_date, r.sale_date) ELSE r.sale_date END AS date_text,
+        CASE WHEN c.action = 'update' THEN coalesce(c.sale_quantity, r.sale_quantity)
+             ELSE r.sale_quantity END AS quantity_text,
+        CASE WHEN c.action = 'update' THEN coalesce(c.sale_total_price, r.sale_total_price)
+             ELSE r.sale_total_price END AS total_text,
+        coalesce(c.action = 'update', false) AS corrected
+    FROM sale_records AS r
+    LEFT JOIN latest AS c ON c.source_file = r.source_file AND c.id = r.id
+    WHERE c.action IS DISTINCT FROM 'delete'
+)
+SELECT
+    source_file,
+    id,
+    received_at,
+    {date_sql("date_text")} AS sale_date,
+    {integer_sql("quantity_text")} AS quantity,
+    {money_sql("total_text")} AS total_price,
+    corrected
+FROM merged
+"""

@@ -1,35 +1,60 @@
 """Landed sale lines parsed in plain SQL, for the reference SQL that checks the jobs.
 
-``PARSED_SALE_LINES_SQL`` is a common-table expression named ``parsed_lines``
-over a ``sale_records`` table (DuckDB dialect).  It keeps every landing column
-and adds the parsed sale day, amount paid and quantity with the same rules as
+The helpers return DuckDB expressions that parse text with the same rules as
 ``starmart.functions.parsing``: ``M/d/yyyy`` dates with impossible days NULL;
 trimmed plain or exponent money rounded half away from zero to cents; trimmed
-integers with a fraction truncated toward zero.  ``customer_key`` stands for the
-hashed customer id: one value per email, and one shared value for a NULL email.
-Each reference query starts with ``WITH`` followed by this expression.
+integers with a fraction truncated toward zero.
+
+``PARSED_SALE_LINES_SQL`` is a common-table expression named ``parsed_lines``
+over a ``sale_records`` table.  It keeps every landing column and adds the
+parsed ``sale_day``, ``total_price`` and ``quantity``, and ``customer_key``,
+which stands for the hashed customer id: one value per email, and one shared
+value for a NULL email.  Each reference query starts with ``WITH`` followed by
+this expression.
 """
 
 from __future__ import annotations
 
-PARSED_SALE_LINES_SQL = r"""
+
+def _trimmed(text: str) -> str:
+    return rf"regexp_replace({text}, '^\s+|\s+$', '', 'g')"
+
+
+def date_sql(text: str) -> str:
+    """``M/d/yyyy`` text to a date; other shapes and impossible days give NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')"
+        f" THEN CAST(try_strptime({text}, '%m/%d/%Y') AS DATE) END"
+    )
+
+
+def money_sql(text: str) -> str:
+    """Trimmed plain or exponent number text to ``DECIMAL(18, 2)``, else NULL."""
+    trimmed = _trimmed(text)
+    return (
+        f"CASE WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        f" THEN TRY_CAST({trimmed} AS DECIMAL(18, 2)) END"
+    )
+
+
+def integer_sql(text: str) -> str:
+    """Trimmed integer text (a fraction truncated, '.' being 0) to an INTEGER, else NULL."""
+    trimmed = _trimmed(text)
+    sign = f"regexp_extract({trimmed}, '^([+-]?)', 1)"
+    digits = f"coalesce(nullif(regexp_extract({trimmed}, '^[+-]?([0-9]*)', 1), ''), '0')"
+    return (
+        f"CASE WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)')"
+        f" THEN TRY_CAST({sign} || {digits} AS INTEGER) END"
+    )
+
+
+PARSED_SALE_LINES_SQL = f"""
 parsed_lines AS (
     SELECT
         r.*,
-        CASE WHEN regexp_full_match(r.sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-             THEN CAST(try_strptime(r.sale_date, '%m/%d/%Y') AS DATE) END AS sale_day,
-        CASE WHEN regexp_full_match(regexp_replace(r.sale_total_price, '^\s+|\s+$', '', 'g'),
-                                    '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-             THEN TRY_CAST(regexp_replace(r.sale_total_price, '^\s+|\s+$', '', 'g') AS DECIMAL(18, 2))
-        END AS total_price,
-        CASE WHEN regexp_full_match(regexp_replace(r.sale_quantity, '^\s+|\s+$', '', 'g'),
-                                    '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)')
-             THEN TRY_CAST(
-                 regexp_extract(regexp_replace(r.sale_quantity, '^\s+|\s+$', '', 'g'), '^([+-]?)', 1)
-                 || coalesce(nullif(regexp_extract(regexp_replace(r.sale_quantity, '^\s+|\s+$', '', 'g'),
-                                                   '^[+-]?([0-9]*)', 1), ''), '0')
-                 AS INTEGER)
-        END AS quantity,
+        {date_sql("r.sale_date")} AS sale_day,
+        {money_sql("r.sale_total_price")} AS total_price,
+        {integer_sql("r.sale_quantity")} AS quantity,
         coalesce('email:' || r.customer_email, 'no email') AS customer_key
     FROM sale_records AS r
 )
