@@ -447,3 +447,41 @@ def customer_rfm_segments(staged: DataFrame) -> DataFrame:
         ),
     )
 
+
+
+def store_visit_baskets(staged: DataFrame) -> DataFrame:
+    """Per store: visits, lines and revenue per visit, and the share of single-line visits.
+
+    The exports carry no receipt number, so a visit is one customer at one
+    store on one sale day; undated lines belong to no visit.  Lines are summed
+    per visit and visits per store, both combinable aggregates, so a hot
+    customer such as a shared walk-in account is reduced before each shuffle.
+    ``mean_visit_revenue`` is the exact mean of each visit's summed amount
+    over visits with at least one parsed amount.
+    """
+    visits = _dated(staged).groupBy("store_id", "customer_id", "sale_date").agg(
+        F.first("store_name", ignorenulls=True).alias("_name"),
+        F.first("store_city", ignorenulls=True).alias("_city"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("total_price").alias("_revenue"),
+    )
+    per_store = visits.groupBy("store_id").agg(
+        F.first("_name", ignorenulls=True).alias("store_name"),
+        F.first("_city", ignorenulls=True).alias("store_city"),
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("_lines").alias("lines"),
+        F.sum(F.when(F.col("_lines") == 1, 1).otherwise(0)).alias("single_line_visits"),
+        sum_money("_revenue").alias("revenue"),
+        avg_money("_revenue").alias("mean_visit_revenue"),
+    )
+    return per_store.select(
+        "store_id",
+        "store_name",
+        "store_city",
+        "visits",
+        "lines",
+        "revenue",
+        (F.col("lines") / F.col("visits")).alias("lines_per_visit"),
+        "mean_visit_revenue",
+        (F.col("single_line_visits") / F.col("visits")).alias("single_line_share"),
+    )

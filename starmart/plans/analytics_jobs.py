@@ -129,6 +129,12 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.monthly_revenue_forecast(staged, star_frames(spark, data_dir)["dim_store"], horizon=3)
 
 
+
+def store_visit_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: visits (customer, store, sale day), lines and revenue per visit, single-line share."""
+    return analytics.store_visit_baskets(staged_records(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over the landed tables by name) for the calendar and
 # customer analytics.  Months are numbered year * 12 + month - 1 so that the
 # month before January is December of the year before.
