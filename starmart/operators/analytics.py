@@ -331,7 +331,8 @@ def product_pairs_bought_together(staged: DataFrame, min_visits: int = 3) -> Dat
     """
     visit = ["customer_id", "store_id", "sale_date"]
     baskets = _dated(staged).select(*visit, "product_id").distinct()
-    total_visits = baskets.select(*visit).distinct().agg(F.count(F.lit(1)).alias("_v")).withColumn("_k", F.lit(0))
+    # All visits, as a scalar subquery that Spark evaluates once.
+    total_visits = baskets.select(*visit).distinct().select(F.count(F.lit(1))).scalar()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("visits"))
     frequent = per_product.where(F.col("visits") >= min_visits)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
@@ -349,15 +350,13 @@ def product_pairs_bought_together(staged: DataFrame, min_visits: int = 3) -> Dat
     return (
         pairs.join(va, "product_a")
         .join(vb, "product_b")
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(total_visits), "_k")
         .select(
             "product_a",
             "product_b",
             "together",
             "visits_a",
             "visits_b",
-            (F.col("together") * F.col("_v") / (F.col("visits_a") * F.col("visits_b"))).cast("double").alias("lift"),
+            (F.col("together") * total_visits / (F.col("visits_a") * F.col("visits_b"))).cast("double").alias("lift"),
         )
     )
 
@@ -411,7 +410,8 @@ def customer_rfm_segments(staged: DataFrame) -> DataFrame:
     Each quintile is an exact ``ntile(5)`` over all customers (ties broken by
     customer id), computed from distributed global positions.
     """
-    as_of = _dated(staged).agg(F.max("sale_date").alias("_as_of")).withColumn("_k", F.lit(0))
+    # The latest sale day in the data, as a scalar subquery that Spark evaluates once.
+    as_of = _dated(staged).select(F.max("sale_date")).scalar()
     per_customer = (
         staged.groupBy("customer_id")
         .agg(
@@ -420,11 +420,9 @@ def customer_rfm_segments(staged: DataFrame) -> DataFrame:
             F.sum(F.coalesce(F.col("total_price"), F.lit(0).cast(MONEY_TYPE))).cast(MONEY_TYPE).alias("monetary"),
         )
         .where(F.col("_last").isNotNull())
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(as_of), "_k")
         .select(
             "customer_id",
-            F.datediff("_as_of", "_last").alias("recency_days"),
+            F.datediff(as_of, "_last").alias("recency_days"),
             "frequency",
             "monetary",
         )

@@ -29,11 +29,12 @@ def store_monthly_revenue(staged: DataFrame) -> DataFrame:
     monthly = dated.groupBy("store_id", _month_index(F.col("sale_date")).alias("m")).agg(
         sum_money("total_price").alias("revenue")
     )
-    last_month = dated.agg(F.max(_month_index(F.col("sale_date"))).alias("_last"))
+    # The data's last month, as a scalar subquery that Spark evaluates once.
+    last_month = dated.select(F.max(_month_index(F.col("sale_date")))).scalar()
     spans = (
         monthly.groupBy("store_id")
         .agg(F.min("m").alias("_first"))
-        .crossJoin(F.broadcast(last_month))
+        .withColumn("_last", last_month)
         .select("store_id", "_last", F.explode(F.sequence("_first", "_last")).alias("m"))
     )
     return spans.join(monthly, ["store_id", "m"], "left").select(

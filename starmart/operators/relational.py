@@ -82,7 +82,9 @@ def row_counts(frames: dict[str, DataFrame], name_col: str = "table_name", count
     )
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], position: str = "_pos") -> DataFrame:
+def global_positions(
+    df: DataFrame, order: Sequence[Column], position: str = "_pos", total: str | None = None
+) -> DataFrame:
     """Adds each row's 0-based position in the total order ``order`` without a single-task sort.
 
     Rows are range-partitioned on the order (so even one very frequent key
@@ -90,7 +92,8 @@ def global_positions(df: DataFrame, order: Sequence[Column], position: str = "_p
     number and in-partition index then give a local position, and a prefix
     sum over per-partition row counts (one row per partition, broadcast)
     turns it into a global one.  ``order`` must be a total order for the
-    positions to be deterministic.
+    positions to be deterministic.  With ``total``, that column carries the
+    frame's row count, summed from the same per-partition counts.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mono", F.monotonically_increasing_id()).select(
@@ -99,15 +102,16 @@ def global_positions(df: DataFrame, order: Sequence[Column], position: str = "_p
         (F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"),
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    partitions = Window.orderBy("_part")
     offsets = sizes.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.sum("_n").over(partitions.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+        F.sum("_n").over(partitions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
     ).fillna(0, ["_offset"])
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(position, F.col("_offset") + F.col("_local"))
-        .drop("_mono", "_part", "_local", "_offset")
-    )
+    positioned = tagged.join(F.broadcast(offsets), "_part").withColumn(position, F.col("_offset") + F.col("_local"))
+    if total is not None:
+        positioned = positioned.withColumnRenamed("_total", total)
+    return positioned.drop("_mono", "_part", "_local", "_offset", "_total")
 
 
 def ntile_from_position(position: Column, total: Column, buckets: int) -> Column:
@@ -124,11 +128,8 @@ def ntile_from_position(position: Column, total: Column, buckets: int) -> Column
 def distributed_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
     """Adds column ``name``: the ``ntile(buckets)`` of each row over the whole frame in ``order``,
     computed from global positions rather than a one-partition window."""
-    positioned = global_positions(df, order, "_ntile_pos").withColumn("_ntile_key", F.lit(0))
-    total = df.agg(F.count(F.lit(1)).alias("_ntile_total")).withColumn("_ntile_key", F.lit(0))
     return (
-        positioned.join(F.broadcast(total), "_ntile_key")
-        .drop("_ntile_key")
+        global_positions(df, order, "_ntile_pos", total="_ntile_total")
         .withColumn(name, ntile_from_position(F.col("_ntile_pos"), F.col("_ntile_total"), buckets))
         .drop("_ntile_pos", "_ntile_total")
     )

@@ -26,7 +26,8 @@ NUMERIC_FEATURES = ("log_spent", "log_sales", "recency_days")
 def customer_features(staged: DataFrame) -> DataFrame:
     """One row per customer with a dated line: spend, sale lines, recency and main pet type."""
     dated = staged.where(F.col("sale_date").isNotNull())
-    as_of = dated.agg(F.max("sale_date").alias("_as_of"))
+    # The latest sale day in the data, as a scalar subquery that Spark evaluates once.
+    as_of = dated.select(F.max("sale_date")).scalar()
     per_customer = dated.groupBy("customer_id").agg(
         F.sum(F.coalesce(F.col("total_price"), F.lit(0).cast(MONEY_TYPE))).cast(MONEY_TYPE).alias("total_spent"),
         F.count(F.lit(1)).alias("sale_lines"),
@@ -34,11 +35,11 @@ def customer_features(staged: DataFrame) -> DataFrame:
         # The customer's most frequent pet type on its lines; ties go to the smallest text.
         F.mode(F.coalesce(normal_text("customer_pet_type"), F.lit("unknown")), deterministic=True).alias("pet_type"),
     )
-    return per_customer.crossJoin(F.broadcast(as_of)).select(
+    return per_customer.select(
         "customer_id",
         "total_spent",
         "sale_lines",
-        F.datediff("_as_of", "_last").alias("recency_days"),
+        F.datediff(as_of, "_last").alias("recency_days"),
         "pet_type",
         F.log1p(F.greatest(F.col("total_spent").cast("double"), F.lit(0.0))).alias("log_spent"),
         F.log1p(F.col("sale_lines").cast("double")).alias("log_sales"),
