@@ -241,3 +241,61 @@ JOIN first_months AS f USING (customer_key)
 JOIN cohort_sizes AS s USING (first_month)
 GROUP BY f.first_month, c.month_number, s.cohort_size
 """
+
+# Sales, revenue and share of the country's dated lines per store country and ISO weekday.
+WEEKDAY_PROFILE_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL},
+per_day AS (
+    SELECT store_country, CAST(isodow(sale_day) AS INTEGER) AS weekday, count(*) AS sales,
+           CAST(sum(total_price) AS DECIMAL(18, 2)) AS revenue
+    FROM parsed_lines
+    WHERE sale_day IS NOT NULL
+    GROUP BY ALL
+)
+SELECT store_country, weekday, sales, revenue,
+       CAST(sales AS DOUBLE) / sum(sales) OVER (PARTITION BY store_country) AS sales_share
+FROM per_day
+"""
+
+# Revenue per buyer pet type and product pet category (trimmed, lower-cased),
+# with each cell's share of its pet type's revenue.
+PET_TYPE_AFFINITY_SQL = rf"""
+WITH {PARSED_SALE_LINES_SQL},
+cells AS (
+    SELECT
+        lower(regexp_replace(customer_pet_type, '^\s+|\s+$', '', 'g')) AS pet_type,
+        lower(regexp_replace(pet_category, '^\s+|\s+$', '', 'g')) AS pet_category,
+        count(*) AS lines,
+        CAST(sum(total_price) AS DECIMAL(18, 2)) AS revenue
+    FROM parsed_lines
+    GROUP BY ALL
+)
+SELECT pet_type, pet_category, lines, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY pet_type) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY pet_type) AS DOUBLE) END AS share
+FROM cells
+"""
+
+# Monthly revenue with one column per pet category and one for all other lines.
+CATEGORY_MONTH_PIVOT_SQL = rf"""
+WITH {PARSED_SALE_LINES_SQL},
+categorised AS (
+    SELECT sale_day, total_price, lower(regexp_replace(pet_category, '^\s+|\s+$', '', 'g')) AS category
+    FROM parsed_lines
+    WHERE sale_day IS NOT NULL
+)
+SELECT
+    CAST(year(sale_day) AS INTEGER) AS year,
+    CAST(month(sale_day) AS INTEGER) AS month,
+    CAST(sum(total_price) FILTER (WHERE category = 'dogs') AS DECIMAL(18, 2)) AS dogs,
+    CAST(sum(total_price) FILTER (WHERE category = 'cats') AS DECIMAL(18, 2)) AS cats,
+    CAST(sum(total_price) FILTER (WHERE category = 'birds') AS DECIMAL(18, 2)) AS birds,
+    CAST(sum(total_price) FILTER (WHERE category = 'fish') AS DECIMAL(18, 2)) AS fish,
+    CAST(sum(total_price) FILTER (WHERE category = 'reptiles') AS DECIMAL(18, 2)) AS reptiles,
+    CAST(sum(total_price) FILTER (WHERE category = 'small pets') AS DECIMAL(18, 2)) AS small_pets,
+    CAST(sum(total_price) FILTER (
+        WHERE category IS NULL OR category NOT IN ('dogs', 'cats', 'birds', 'fish', 'reptiles', 'small pets')
+    ) AS DECIMAL(18, 2)) AS other_categories
+FROM categorised
+GROUP BY ALL
+"""

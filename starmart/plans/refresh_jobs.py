@@ -131,3 +131,9 @@ def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the sales fact partitioned by sale year and month and summarises each partition."""
     fact = star.fact_sales(star.stage_sales(landing_records(spark, data_dir)))
     return partition_summary(write_fact_partitioned(fact, model_warehouse(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) for the landing load: every landed line lands once.
+LANDED_LINE_COUNT_SQL = """
+SELECT 'landing' AS table_name, count(*) AS row_count FROM sale_records
+"""
