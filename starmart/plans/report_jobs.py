@@ -97,3 +97,30 @@ FROM parsed_lines
 GROUP BY ALL
 ORDER BY year NULLS LAST, month NULLS LAST
 """
+
+
+def _top_revenue_sql(name: str, key_parts: tuple[str, ...], k: int) -> str:
+    key = ", ".join(key_parts)
+    return f"""
+WITH {PARSED_SALE_LINES_SQL},
+per_key AS (
+    SELECT list_filter([{key}], lambda x: x IS NOT NULL) AS natural_key,
+           min({name}) AS {name},
+           CAST(sum(total_price) AS DECIMAL(18, 2)) AS total_revenue
+    FROM parsed_lines
+    GROUP BY natural_key
+)
+SELECT {name}, total_revenue
+FROM per_key
+ORDER BY total_revenue DESC NULLS LAST
+LIMIT {k}
+"""
+
+
+# Reference SQL (DuckDB) for the top-k revenue reports: entities are their
+# natural keys (non-NULL parts in order), as the hashed ids are.
+TOP_PRODUCTS_SQL = _top_revenue_sql(
+    "product_name", ("product_name", "product_brand", "product_category", "product_color", "product_size"), 10
+)
+TOP_STORES_SQL = _top_revenue_sql("store_name", ("store_name", "store_city"), 5)
+TOP_SUPPLIERS_SQL = _top_revenue_sql("supplier_name", ("supplier_name", "supplier_city"), 5)
