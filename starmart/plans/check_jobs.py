@@ -239,3 +239,38 @@ WHERE regexp_full_match(product_expiry_date, '(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9
   AND try_strptime(product_expiry_date, '%m/%d/%Y') IS NULL
 GROUP BY ALL
 """
+
+# Each landing's header against the 50 record columns: missing, unknown and
+# repeated names, and whether it only reorders the expected columns.
+_EXPECTED_COLUMNS_SQL = "[" + ", ".join(f"'{c}'" for c in RECORD_COLUMNS) + "]"
+HEADER_CHECK_SQL = rf"""
+WITH trimmed AS (
+    SELECT file_id, source_file,
+           list_transform(header, lambda h: regexp_replace(h, '^\s+|\s+$', '', 'g')) AS names,
+           {_EXPECTED_COLUMNS_SQL} AS expected
+    FROM landing_files
+),
+checked AS (
+    SELECT
+        file_id,
+        source_file,
+        names,
+        expected,
+        list_filter(expected, lambda e: NOT list_contains(names, e)) AS missing_columns,
+        list_filter(names, lambda x, i: NOT list_contains(expected, x) AND list_position(names, x) = i)
+            AS extra_columns,
+        list_filter(names, lambda x, i: list_position(names, x) = i AND len(list_filter(names, lambda y: y = x)) > 1)
+            AS repeated_columns
+    FROM trimmed
+)
+SELECT
+    file_id,
+    source_file,
+    missing_columns,
+    extra_columns,
+    repeated_columns,
+    len(missing_columns) = 0 AND len(extra_columns) = 0 AND len(repeated_columns) = 0 AND names <> expected
+        AS reordered,
+    len(missing_columns) = 0 AND len(extra_columns) = 0 AND len(repeated_columns) = 0 AS valid
+FROM checked
+"""
