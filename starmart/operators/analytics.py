@@ -483,3 +483,49 @@ def store_visit_baskets(staged: DataFrame) -> DataFrame:
         "mean_visit_revenue",
         (F.col("single_line_visits") / F.col("visits")).alias("single_line_share"),
     )
+
+
+def customer_churn_flags(staged: DataFrame, gap_factor: float = 2.0, single_month_limit: int = 12) -> DataFrame:
+    """Per customer with a dated line: purchase months, the mean gap between them, and a lapse flag.
+
+    Months are calendar months with at least one of the customer's dated
+    lines.  The mean gap between consecutive purchase months telescopes to
+    ``(last - first) / (months - 1)``, so no per-customer ordering is needed:
+    lines are reduced to distinct (customer, month) pairs and those to one row
+    per customer, both combinable aggregates.  ``months_since_last`` counts from
+    the data's latest sale month.  A customer has lapsed when that exceeds
+    ``gap_factor`` times their mean gap or, with a single purchase month,
+    ``single_month_limit``.
+    """
+    dated = _dated(staged)
+    # The data's latest sale month, as a scalar subquery that Spark evaluates once.
+    as_of = dated.select(F.max(_month_index(F.year("sale_date"), F.month("sale_date")))).scalar()
+    months = dated.select(
+        "customer_id", "sale_date", _month_index(F.year("sale_date"), F.month("sale_date")).alias("_m")
+    )
+    per_month = months.groupBy("customer_id", "_m").agg(F.min("sale_date").alias("_first"), F.max("sale_date").alias("_last"))
+    per_customer = per_month.groupBy("customer_id").agg(
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.min("_m").alias("_first_m"),
+        F.max("_m").alias("_last_m"),
+    )
+    mean_gap = F.when(
+        F.col("active_months") > 1, (F.col("_last_m") - F.col("_first_m")) / (F.col("active_months") - 1)
+    )
+    since = (as_of - F.col("_last_m")).cast("int")
+    return per_customer.select(
+        "customer_id",
+        "first_purchase",
+        "last_purchase",
+        F.col("active_months").cast("int").alias("active_months"),
+        mean_gap.cast("double").alias("mean_gap_months"),
+        since.alias("months_since_last"),
+    ).withColumn(
+        "lapsed",
+        F.when(
+            F.col("mean_gap_months").isNotNull(),
+            F.col("months_since_last") > F.lit(gap_factor) * F.col("mean_gap_months"),
+        ).otherwise(F.col("months_since_last") > single_month_limit),
+    )

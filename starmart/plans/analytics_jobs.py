@@ -135,6 +135,12 @@ def store_visit_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.store_visit_baskets(staged_records(spark, data_dir))
 
 
+
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: months since the last purchase against their own mean gap, flagging lapsed customers."""
+    return analytics.customer_churn_flags(staged_records(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over the landed tables by name) for the calendar and
 # customer analytics.  Months are numbered year * 12 + month - 1 so that the
 # month before January is December of the year before.

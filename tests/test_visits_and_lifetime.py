@@ -1,4 +1,4 @@
-"""Store visit baskets and customer lifetime value checked against plain-Python versions."""
+"""Store visit baskets, customer lifetime value and churn flags checked against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -90,3 +90,30 @@ def test_lifetime_value_sums_each_persons_emails(landing, staged):
         n = len(a["priced"])
         assert row.mean_check == _money_mean(revenue, n)
         assert row.projected_value == _money_mean(revenue * len(a["dated"]) * lifetime.HORIZON_MONTHS, n * months)
+
+
+def test_churn_flags_follow_each_customers_purchase_months(staged):
+    got = {r.customer_id: r for r in analytics.customer_churn_flags(staged).collect()}
+    months = defaultdict(set)
+    days = defaultdict(list)
+    for r in staged.select("customer_id", "sale_date").collect():
+        if r.sale_date is not None:
+            months[r.customer_id].add(r.sale_date.year * 12 + r.sale_date.month - 1)
+            days[r.customer_id].append(r.sale_date)
+    as_of = max(m for ms in months.values() for m in ms)
+    assert set(got) == set(months)
+    for cid, ms in months.items():
+        row = got[cid]
+        ordered = sorted(ms)
+        gaps = [b - a for a, b in zip(ordered, ordered[1:])]
+        mean_gap = sum(gaps) / len(gaps) if gaps else None
+        since = as_of - ordered[-1]
+        assert (row.first_purchase, row.last_purchase) == (min(days[cid]), max(days[cid]))
+        assert row.active_months == len(ordered)
+        assert row.months_since_last == since
+        if mean_gap is None:
+            assert row.mean_gap_months is None
+            assert row.lapsed == (since > 12)
+        else:
+            assert row.mean_gap_months == pytest.approx(mean_gap)
+            assert row.lapsed == (since > 2.0 * mean_gap)
