@@ -135,3 +135,26 @@ def test_date_key_and_full_name(spark):
     df = spark.createDataFrame([(dt.date(2021, 1, 5), "Bo", None), (None, None, None)], "d date, f string, l string")
     rows = df.select(date_key("d"), full_name("f", "l")).collect()
     assert [tuple(r) for r in rows] == [(20210105, "Bo "), (None, " ")]
+
+
+def test_scale_settings_size_shuffle_partitions_from_input(spark, sf01):
+    from starmart.sources.session import SCALE_SETTINGS, apply_scale_settings, input_bytes, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * (1 << 40)) == 65536
+    assert shuffle_partitions_for(10 * (1 << 30)) == 40
+    assert input_bytes(spark, sf01) > 0
+    keys = [*SCALE_SETTINGS, "spark.sql.shuffle.partitions"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        applied = apply_scale_settings(spark, sf01)
+        # The test session starts with its own shuffle partition count, which is kept.
+        assert "spark.sql.shuffle.partitions" not in applied
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert set(applied) <= set(SCALE_SETTINGS)
+        for key, value in applied.items():
+            assert spark.conf.get(key) == value
+    finally:
+        for key, value in before.items():
+            if value is not None:
+                spark.conf.set(key, value)
