@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import analytics, forecast, sketches
 from starmart.plans.inputs import mart_frames, staged_records, star_frames
-from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL, integer_sql
 
 
 def revenue_rollup_country_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,3 +305,28 @@ SELECT
 FROM categorised
 GROUP BY ALL
 """
+
+# Lines, distinct customers and revenue per customer country and age band of each line.
+AGE_BAND_REVENUE_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL},
+aged AS (
+    SELECT customer_country, customer_key, total_price, {integer_sql("customer_age")} AS age
+    FROM parsed_lines
+)
+SELECT
+    customer_country AS country,
+    CASE
+        WHEN age BETWEEN 0 AND 17 THEN '<18'
+        WHEN age BETWEEN 18 AND 29 THEN '18-29'
+        WHEN age BETWEEN 30 AND 44 THEN '30-44'
+        WHEN age BETWEEN 45 AND 59 THEN '45-59'
+        WHEN age BETWEEN 60 AND 74 THEN '60-74'
+        WHEN age BETWEEN 75 AND 120 THEN '75+'
+        ELSE 'unknown'
+    END AS band,
+    count(*) AS lines,
+    count(DISTINCT customer_key) AS customers,
+    CAST(sum(total_price) AS DECIMAL(18, 2)) AS revenue
+FROM aged
+GROUP BY ALL
+"""
