@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import checks, quality
 from starmart.operators.marts import MART_KEYS
 from starmart.functions.record import RECORD_COLUMNS
-from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL, date_sql, integer_sql, money_sql
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL, date_sql, double_sql, integer_sql, money_sql
 from starmart.plans.inputs import landing_files, landing_records, staged_records
 from starmart.plans.model import model_warehouse, stored_marts, stored_star
 
@@ -274,3 +274,28 @@ SELECT
     len(missing_columns) = 0 AND len(extra_columns) = 0 AND len(repeated_columns) = 0 AS valid
 FROM checked
 """
+
+# Per typed field: NULL texts, texts that fail to parse, distinct failing texts
+# and the smallest failing text.
+_TYPED_FIELDS = (
+    ("sale_date", date_sql),
+    ("product_release_date", date_sql),
+    ("product_expiry_date", date_sql),
+    ("sale_quantity", integer_sql),
+    ("product_reviews", integer_sql),
+    ("customer_age", integer_sql),
+    ("sale_total_price", money_sql),
+    ("product_price", money_sql),
+    ("product_rating", double_sql),
+    ("product_weight", double_sql),
+)
+PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT
+    '{field}' AS column_name,
+    count(*) FILTER (WHERE {field} IS NULL) AS null_rows,
+    count(*) FILTER (WHERE {field} IS NOT NULL AND {parse(field)} IS NULL) AS failed_rows,
+    count(DISTINCT CASE WHEN {field} IS NOT NULL AND {parse(field)} IS NULL THEN {field} END) AS distinct_failures,
+    min(CASE WHEN {field} IS NOT NULL AND {parse(field)} IS NULL THEN {field} END) AS example
+FROM sale_records"""
+    for field, parse in _TYPED_FIELDS
+)

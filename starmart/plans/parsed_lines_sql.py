@@ -48,6 +48,21 @@ def integer_sql(text: str) -> str:
     )
 
 
+def double_sql(text: str) -> str:
+    """Trimmed number text (with an optional d/f suffix), NaN or infinity to a DOUBLE, else NULL.
+
+    Hexadecimal floating-point text, which Spark's cast also reads, is not
+    covered.
+    """
+    trimmed = _trimmed(text)
+    return (
+        f"CASE WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?')"
+        f" THEN TRY_CAST(regexp_replace({trimmed}, '[dDfF]$', '') AS DOUBLE)"
+        f" WHEN regexp_full_match(lower({trimmed}), '[+-]?(nan|inf|infinity)')"
+        f" THEN TRY_CAST(lower({trimmed}) AS DOUBLE) END"
+    )
+
+
 PARSED_SALE_LINES_SQL = f"""
 parsed_lines AS (
     SELECT
