@@ -13,6 +13,7 @@ from starmart.operators import star
 from starmart.operators.relational import row_counts
 from starmart.plans.inputs import landing_records, staged_records
 from starmart.plans.model import model_warehouse, store_star
+from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL
 
 
 def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,19 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds and stores the six dimensions and the fact, and reports each table's row count."""
     stored = store_star(spark, landing_records(spark, data_dir), model_warehouse(spark, data_dir))
     return row_counts(stored)
+
+
+# Reference SQL (DuckDB, over the landed tables by name) for the date
+# dimension: every distinct parsed sale date with its key and calendar parts.
+SALE_DATES_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL}
+SELECT DISTINCT
+    sale_day AS date,
+    CAST(year(sale_day) * 10000 + month(sale_day) * 100 + day(sale_day) AS INTEGER) AS date_id,
+    CAST(year(sale_day) AS INTEGER) AS year,
+    CAST(quarter(sale_day) AS INTEGER) AS quarter,
+    CAST(month(sale_day) AS INTEGER) AS month,
+    CAST(day(sale_day) AS INTEGER) AS day
+FROM parsed_lines
+WHERE sale_day IS NOT NULL
+"""
