@@ -14,7 +14,7 @@ from starmart.operators import checks, marts
 from starmart.operators.relational import row_counts
 from starmart.plans.inputs import staged_records, star_frames
 from starmart.plans.model import mart_database, model_warehouse, stored_star, store_marts
-from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL, mean_money_sql
+from starmart.plans.parsed_lines_sql import ENTITY_KEY_SQL, PARSED_SALE_LINES_SQL, mean_money_sql
 from starmart.sources.catalog import create_mart_tables, truncate_reload
 
 
@@ -117,3 +117,17 @@ SELECT
 FROM parsed_lines
 GROUP BY ALL
 """
+
+# Row counts of the six marts: one row per entity key in the fact, and one per
+# sale year and month with the undated lines as one more group.
+MART_ROW_COUNTS_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL}
+SELECT 'product_sales_mart' AS table_name, count(DISTINCT {ENTITY_KEY_SQL["product"]}) AS row_count
+FROM parsed_lines
+UNION ALL SELECT 'customer_sales_mart', count(DISTINCT {ENTITY_KEY_SQL["customer"]}) FROM parsed_lines
+UNION ALL SELECT 'time_sales_mart', count(DISTINCT struct_pack(y := year(sale_day), m := month(sale_day)))
+    FROM parsed_lines
+UNION ALL SELECT 'store_sales_mart', count(DISTINCT {ENTITY_KEY_SQL["store"]}) FROM parsed_lines
+UNION ALL SELECT 'supplier_sales_mart', count(DISTINCT {ENTITY_KEY_SQL["supplier"]}) FROM parsed_lines
+UNION ALL SELECT 'quality_mart', count(DISTINCT {ENTITY_KEY_SQL["product"]}) FROM parsed_lines
+"""

@@ -75,6 +75,19 @@ parsed_lines AS (
 )
 """
 
+# Natural keys standing for the hashed entity ids: an email (one shared value
+# for NULL), or the non-NULL key parts in order, as the chained hash skips NULLs.
+ENTITY_KEY_SQL = {
+    "customer": "customer_key",
+    "seller": "coalesce('email:' || seller_email, 'no email')",
+    "product": (
+        "list_filter([product_name, product_brand, product_category, product_color, product_size],"
+        " lambda x: x IS NOT NULL)"
+    ),
+    "store": "list_filter([store_name, store_city], lambda x: x IS NOT NULL)",
+    "supplier": "list_filter([supplier_name, supplier_city], lambda x: x IS NOT NULL)",
+}
+
 
 def mean_money_sql(total: str, count: str) -> str:
     """SQL for the exact mean of money: ``total`` (a decimal sum) over ``count`` amounts.

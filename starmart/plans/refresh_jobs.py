@@ -16,7 +16,9 @@ from starmart.operators import star
 from starmart.operators.relational import row_counts
 from starmart.plans.incremental import IncrementalLoader, IncrementalStar
 from starmart.plans.inputs import landing_files, landing_records, refresh_log
+from starmart.plans.mart_jobs import MART_ROW_COUNTS_SQL
 from starmart.plans.model import mart_database, model_warehouse, store_marts, store_star
+from starmart.plans.star_jobs import STAR_TABLE_COUNTS_SQL
 from starmart.sources.tables import Warehouse
 
 LANDING_TABLE = "landing"
@@ -137,3 +139,12 @@ def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
 LANDED_LINE_COUNT_SQL = """
 SELECT 'landing' AS table_name, count(*) AS row_count FROM sale_records
 """
+
+# Row counts of a full refresh: the landing, the seven star tables and the six marts.
+REFRESH_ROW_COUNTS_SQL = f"""
+{LANDED_LINE_COUNT_SQL}
+UNION ALL
+SELECT * FROM ({STAR_TABLE_COUNTS_SQL})
+UNION ALL
+SELECT * FROM ({MART_ROW_COUNTS_SQL})
+"""

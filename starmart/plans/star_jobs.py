@@ -13,7 +13,7 @@ from starmart.operators import star
 from starmart.operators.relational import row_counts
 from starmart.plans.inputs import landing_records, staged_records
 from starmart.plans.model import model_warehouse, store_star
-from starmart.plans.parsed_lines_sql import PARSED_SALE_LINES_SQL
+from starmart.plans.parsed_lines_sql import ENTITY_KEY_SQL, PARSED_SALE_LINES_SQL
 
 
 def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,15 @@ SELECT DISTINCT
 FROM parsed_lines
 WHERE sale_day IS NOT NULL
 """
+
+# Row counts of the seven star tables: one dimension row per distinct entity key.
+STAR_TABLE_COUNTS_SQL = f"""
+WITH {PARSED_SALE_LINES_SQL}
+SELECT 'dim_customer' AS table_name, count(DISTINCT {ENTITY_KEY_SQL["customer"]}) AS row_count FROM parsed_lines
+UNION ALL SELECT 'dim_seller', count(DISTINCT {ENTITY_KEY_SQL["seller"]}) FROM parsed_lines
+UNION ALL SELECT 'dim_product', count(DISTINCT {ENTITY_KEY_SQL["product"]}) FROM parsed_lines
+UNION ALL SELECT 'dim_store', count(DISTINCT {ENTITY_KEY_SQL["store"]}) FROM parsed_lines
+UNION ALL SELECT 'dim_supplier', count(DISTINCT {ENTITY_KEY_SQL["supplier"]}) FROM parsed_lines
+UNION ALL SELECT 'dim_date', count(DISTINCT sale_day) FROM parsed_lines
+UNION ALL SELECT 'fact_sales', count(*) FROM parsed_lines
+"""
