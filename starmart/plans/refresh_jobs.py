@@ -148,3 +148,40 @@ SELECT * FROM ({STAR_TABLE_COUNTS_SQL})
 UNION ALL
 SELECT * FROM ({MART_ROW_COUNTS_SQL})
 """
+
+# Landings that no succeeded load event covers: an event counts for the landing
+# of its file received at or before it and before that file's next landing.
+PENDING_LANDINGS_SQL = r"""
+WITH landings AS (
+    SELECT file_id, source_file, received_at,
+           lead(received_at) OVER (PARTITION BY source_file ORDER BY received_at) AS next_received_at
+    FROM landing_files
+),
+loads AS (
+    SELECT source_file, logged_at
+    FROM refresh_log
+    WHERE lower(regexp_replace(stage, '^\s+|\s+$', '', 'g')) = 'load_raw'
+      AND lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'succeeded'
+)
+SELECT l.file_id, l.source_file, l.received_at
+FROM landings AS l
+WHERE NOT EXISTS (
+    SELECT 1 FROM loads AS g
+    WHERE g.source_file = l.source_file
+      AND g.logged_at >= l.received_at
+      AND (l.next_received_at IS NULL OR g.logged_at < l.next_received_at)
+)
+"""
+
+# The pending landings with the lines that belong to each.
+PENDING_LANDING_LINES_SQL = f"""
+WITH pending AS ({PENDING_LANDINGS_SQL}),
+lines AS (
+    SELECT source_file, received_at, count(*) AS rows_loaded
+    FROM sale_records
+    GROUP BY source_file, received_at
+)
+SELECT p.file_id, p.source_file, coalesce(n.rows_loaded, 0) AS rows_loaded
+FROM pending AS p
+LEFT JOIN lines AS n ON n.source_file = p.source_file AND n.received_at = p.received_at
+"""
