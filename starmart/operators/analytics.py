@@ -320,14 +320,18 @@ def age_band_revenue(staged: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs_bought_together(staged: DataFrame, min_visits: int = 3) -> DataFrame:
+def product_pairs_bought_together(staged: DataFrame, min_visits: int = 3, visit_chunk: int = 1024) -> DataFrame:
     """Product pairs bought in the same visit (customer, store, day) at least ``min_visits`` times.
 
     Products seen in fewer than ``min_visits`` visits cannot be part of such
     a pair and are dropped before pairing.  Pairs are formed by a self-join
-    of visit products on the visit; adaptive execution splits a visit
-    partition that is much larger than the rest (the walk-in account) across
-    several tasks.
+    of visit products on the visit.  A visit with more than ``visit_chunk``
+    products (the walk-in account at a busy store) is split: its first-side
+    products are spread over ``ceil(products / visit_chunk)`` salts by a hash
+    of the product, and its second-side products are copied once per salt,
+    so every pair is still made exactly once but no join key holds more than
+    ``visit_chunk`` first-side products.  The salt is a hash, not a random
+    number, so a recomputed task after a lost executor gives the same rows.
     """
     visit = ["customer_id", "store_id", "sale_date"]
     baskets = _dated(staged).select(*visit, "product_id").distinct()
@@ -336,10 +340,21 @@ def product_pairs_bought_together(staged: DataFrame, min_visits: int = 3) -> Dat
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("visits"))
     frequent = per_product.where(F.col("visits") >= min_visits)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select(*visit, F.col("product_id").alias("product_a"))
-    b = kept.select(*visit, F.col("product_id").alias("product_b"))
+    sizes = kept.groupBy(*visit).agg(F.count(F.lit(1)).alias("size"))
+    salts = F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(visit_chunk))).cast("int")
+    sized = kept.join(sizes, visit, "left").withColumn("salts", salts)
+    a = sized.select(
+        *visit,
+        F.col("product_id").alias("product_a"),
+        F.pmod(F.xxhash64("product_id"), F.col("salts")).cast("int").alias("salt"),
+    )
+    b = sized.select(
+        *visit,
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+    )
     pairs = (
-        a.join(b, visit)
+        a.join(b, [*visit, "salt"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("together"))

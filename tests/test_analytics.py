@@ -115,7 +115,8 @@ def test_cohort_and_repeat_rate(staged, lines):
     assert got == {k: (sizes[k[0]], v) for k, v in cohorts.items()}
 
 
-def test_product_pairs(staged, lines):
+@pytest.mark.parametrize("visit_chunk", [1024, 1, 2])
+def test_product_pairs(staged, lines, visit_chunk):
     dated = lines[lines.sale_date.notna()]
     visits = defaultdict(set)
     for cid, sid, d, pid in zip(dated.customer_id, dated.store_id, dated.sale_date, dated.product_id):
@@ -126,7 +127,7 @@ def test_product_pairs(staged, lines):
         per_product.update(prods)
         together.update(itertools.combinations(sorted(prods), 2))
     expected = {p: c for p, c in together.items() if c >= 3}
-    got = analytics.product_pairs_bought_together(staged, min_visits=3).collect()
+    got = analytics.product_pairs_bought_together(staged, min_visits=3, visit_chunk=visit_chunk).collect()
     assert {(r.product_a, r.product_b): r.together for r in got} == expected
     v = len(visits)
     for r in got:
