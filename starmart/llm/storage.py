@@ -1,0 +1,21 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.sources.tables import Warehouse, checkpoint_dir
+
+
+def scratch(spark: SparkSession, name: str) -> Warehouse:
+    """A new folder of tables in the shared checkpoint folder."""
+    return Warehouse(spark, f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written once and read back, so that later steps neither repeat nor depend on the work behind it."""
+    folder = scratch(df.sparkSession, name)
+    folder.save(df, "rows")
+    return folder.load("rows")
