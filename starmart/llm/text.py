@@ -103,17 +103,20 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(combined), text_of[:count] == text_of[size - 1 : size - 1 + count]
 
 
-def shingle_sets(column: pa.Array, size: int, *, ordered: bool = False) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, size: int, *, ordered: bool = False, short: bool = False) -> Iterator[np.ndarray]:
     """For each text the hashes of its lower-case windows of ``size`` words.
 
     They are distinct and sorted, or with ``ordered`` as they follow each other
-    in the text.  A text of fewer words has none.
+    in the text.  A text of fewer words has none, or with ``short`` a single
+    one of all its words.
     """
     data, offsets = text_bytes(pc.utf8_lower(column.cast(pa.large_string())))
     hashes, _, bounds = hashed_runs(data, offsets, WORD_BYTES)
     combined, _ = windows(hashes, bounds, size)
     for first, last in zip(bounds[:-1], bounds[1:]):
         shingles = combined[first : max(first, last - size + 1)]
+        if short and 0 < last - first < size:
+            shingles, _ = windows(hashes[first:last], np.array([0, last - first]), int(last - first))
         yield shingles if ordered else np.unique(shingles)
 
 
