@@ -41,12 +41,12 @@ _HINT = (
 
 def find_secrets(text: str) -> list[Span]:
     """Secrets of one text by start, then kind; a form inside a plain finding is not reported again."""
-    spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
-    spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
-    spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    formed = [(kind, *m.span()) for kind, form in _FORMS.items() for m in form.finditer(text)]
-    spans += [span for span in formed if not overlaps(span, spans)]
-    return sorted(spans, key=lambda s: (s[1], _ORDER[s[0]]))
+    spans = [Span("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
+    spans += [Span("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
+    spans += [Span("hex", *m.span()) for m in _HEX.finditer(text)]
+    formed = [Span(kind, *m.span(), True) for kind, form in _FORMS.items() for m in form.finditer(text)]
+    spans += [span for span in formed if not overlaps(span.start, span.end, spans)]
+    return sorted(spans, key=lambda s: (s.start, _ORDER[s.kind]))
 
 
 def secrets_in(text: str) -> Column:

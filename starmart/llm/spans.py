@@ -1,18 +1,28 @@
-"""Spans found in texts: arrays of (kind, start, end) in code points, end exclusive, and their digests."""
+"""Spans found in texts, in code points with the end exclusive, and their digests."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS_TYPE = "array<struct<kind string, start int, end int>>"
-SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+SPANS_TYPE = "array<struct<kind string, start int, end int, added boolean>>"
+SPANS_ARROW = pa.list_(
+    pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("added", pa.bool_())])
+)
 
-Span = tuple[str, int, int]
+
+class Span(NamedTuple):
+    """A finding; ``added`` tells those beyond the plain patterns."""
+
+    kind: str
+    start: int
+    end: int
+    added: bool = False
 
 
 def find_spans(find: Callable[[str], list[Span]], hint: str, column: pa.Array) -> pa.Array:
@@ -24,27 +34,26 @@ def find_spans(find: Callable[[str], list[Span]], hint: str, column: pa.Array) -
     likely = pc.fill_null(pc.match_substring_regex(column, hint), False).to_pylist()
     return pa.array(
         [
-            [dict(zip(("kind", "start", "end"), span)) for span in find(text.as_py())] if wanted else []
+            [span._asdict() for span in find(text.as_py())] if wanted else []
             for text, wanted in zip(column, likely)
         ],
         SPANS_ARROW,
     )
 
 
-def overlaps(span: Span, others: Sequence[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+def overlaps(start: int, end: int, spans: Iterable[Span]) -> bool:
+    return any(start < span.end and span.start < end for span in spans)
 
 
-def span_list(spans: Column | str, kinds: Sequence[str] | None = None) -> Column:
-    """The spans, or those of the given kinds, as ``kind:start:end`` joined by commas in their order."""
-    spans = F.col(spans) if isinstance(spans, str) else spans
-    if kinds:
-        spans = F.filter(spans, lambda s: s["kind"].isin(*kinds))
+def span_list(spans: str, *, plain: bool = False) -> Column:
+    """The spans, or those of the plain patterns only, as ``kind:start:end`` joined by commas in their order."""
+    wanted = F.filter(F.col(spans), lambda s: ~s["added"]) if plain else F.col(spans)
     return F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
+        F.transform(wanted, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
         ",",
     )
 
 
-def span_count(spans: str, kind: str) -> Column:
-    return F.size(F.filter(F.col(spans), lambda s: s["kind"] == kind)).cast("long")
+def plain_count(spans: str, kind: str) -> Column:
+    """How many spans of a kind the plain patterns found."""
+    return F.size(F.filter(F.col(spans), lambda s: (s["kind"] == kind) & ~s["added"])).cast("long")
