@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, length_packing, quality, secret_scan, token_blocks
-from starmart.llm.spans import span_count, span_list
+from starmart.llm import contamination, length_packing, near_copies, personal_data, quality, secret_scan, token_blocks
+from starmart.llm.spans import plain_count, span_list
 from starmart.llm.storage import scratch
 from starmart.sources.tables import read_table
 
@@ -43,7 +43,24 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.add_secrets(docs, scratch(spark, "secrets"), "secrets")
     return found.select(
         "doc_id",
-        *[span_count("secrets", kind).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS],
-        F.sha2(span_list("secrets", secret_scan.BASE_KINDS), 256).alias("base_sha256"),
+        *[plain_count("secrets", kind).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS],
+        F.sha2(span_list("secrets", plain=True), 256).alias("base_sha256"),
         span_list("secrets").alias("spans"),
     )
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies and the number of linked texts of every document."""
+    return near_copies.near_copy_classes(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the plain forms, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_data.personal_data_in("text").alias("found"))
+    return found.select(
+        "doc_id",
+        *[plain_count("found", kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(span_list("found", plain=True), 256).alias("base_sha256"),
+        span_list("found").alias("spans"),
+    )
