@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starmart.llm.text import (
     NON_NEWLINE_BYTES,
     NON_SPACE_BYTES,
+    byte_grams,
     byte_table,
     free_name,
     hashed_runs,
@@ -91,22 +92,12 @@ def measures(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all byte n-grams, and where each text's own n-grams start and stop."""
-    data, offsets = text_bytes(column)
-    grams, _ = windows(data.astype(np.uint64), np.array([0, len(data)]), GRAM_BYTES)
-    starts = np.minimum(offsets[:-1], len(grams))
-    return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), starts, np.maximum(
-        starts, offsets[1:] - GRAM_BYTES + 1
-    )
-
-
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, trusted = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, np.int64)
     for batch in batches:
         done, is_trusted = 0, batch.column(1).to_numpy(zero_copy_only=False)
         for part in slices(batch.column(0)):
-            grams, starts, stops = _grams(part)
+            grams, starts, stops = byte_grams(part, GRAM_BYTES, BUCKET_BITS)
             raw += np.bincount(grams, minlength=len(raw))
             chosen = [
                 grams[a:b] for a, b, t in zip(starts, stops, is_trusted[done : done + len(part)]) if t and b > a
@@ -133,7 +124,7 @@ def _judge(ratios: np.ndarray, text: str) -> Callable:
         parts = []
         for part in slices(column):
             found = measures(part)
-            grams, starts, stops = _grams(part)
+            grams, starts, stops = byte_grams(part, GRAM_BYTES, BUCKET_BITS)
             sums = np.concatenate(([0.0], np.cumsum(ratios[grams], dtype=np.float64)))
             found["log_ratio"] = (sums[stops] - sums[starts]) / (stops - starts + PRIOR_GRAMS)
             found["base_failed"] = (found["n_words"] < MIN_WORDS) | (

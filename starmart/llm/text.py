@@ -103,6 +103,14 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(combined), text_of[:count] == text_of[size - 1 : size - 1 + count]
 
 
+def byte_grams(column: pa.Array, size: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of all windows of ``size`` bytes, and where each text's own windows start and stop."""
+    data, offsets = text_bytes(column)
+    grams, _ = windows(data.astype(np.uint64), np.array([0, len(data)]), size)
+    starts = np.minimum(offsets[:-1], len(grams))
+    return (grams >> np.uint64(64 - bits)).astype(np.int64), starts, np.maximum(starts, offsets[1:] - size + 1)
+
+
 def shingle_sets(column: pa.Array, size: int, *, ordered: bool = False, short: bool = False) -> Iterator[np.ndarray]:
     """For each text the hashes of its lower-case windows of ``size`` words.
 
