@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, length_packing, near_copies, personal_data, quality, secret_scan, token_blocks
+from starmart.llm import contamination, language, length_packing, licences, near_copies, personal_data, quality, secret_scan, token_blocks
 from starmart.llm.spans import plain_count, span_list
 from starmart.llm.storage import scratch
 from starmart.sources.tables import read_table
@@ -64,3 +64,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list("found", plain=True), 256).alias("base_sha256"),
         span_list("found").alias("spans"),
     )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with likelihoods fitted on documents of known language."""
+    return language.page_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that reads like a licence notice, with its family."""
+    return licences.licence_notices(read_table(spark, data_dir, "documents"))
