@@ -54,28 +54,34 @@ def _paths(shingles: np.ndarray) -> list[list[int]]:
 
 
 def signed(text: str) -> Column:
-    """Each text's set of shingles as sorted 64-bit numbers, a digest of the set, and its paths.
+    """Each text's set of shingles as 32-bit numbers, a digest of the set, and its paths.
 
+    Digest and paths come from the 64-bit hashes.  Half of their bits are enough
+    to compare two sets: in a pair of 500 shingles each, two different ones
+    agree by chance about once in 17,000 pairs.
     A text of one to four words has a single shingle of all its words; a text
     without words, or null, gives null.
     """
 
     @F.arrow_udf(SIGNED_TYPE)
     def sign(column: pa.Array) -> pa.Array:
-        rows = []
+        parts = []
         for part in slices(column):
+            rows = []
             for shingles in shingle_sets(part, SHINGLE_WORDS, short=True):
-                raw = shingles.tobytes()
-                rows.append(
-                    {"content": xxh3_128_digest(raw), "shingles": raw, "paths": _paths(shingles)} if raw else None
-                )
-        return pa.array(rows, _SIGNED)
+                halves = (shingles >> np.uint64(32)).astype(np.uint32).tobytes()
+                digest = xxh3_128_digest(shingles.tobytes())
+                rows.append({"content": digest, "shingles": halves, "paths": _paths(shingles)} if halves else None)
+            parts.append(pa.array(rows, _SIGNED))
+        return pa.concat_arrays(parts) if parts else pa.array([], _SIGNED)
 
     return sign.asNondeterministic()(F.col(text))
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many shingles each set on the left shares with each on the right."""
+    if not left or not right:
+        return np.zeros((len(left), len(right)), np.float32)
     sets = left + right
     _, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -92,14 +98,14 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def _compare(bucket: int, side: np.ndarray, contents: list[bytes], sets: list[np.ndarray], met: np.ndarray) -> dict:
-    """Links between the two sides of a comparison, or within one block if there is only one side.
+def _compare(bucket: int, side: np.ndarray | None, contents: list[bytes], sets: list[np.ndarray], met: np.ndarray) -> dict:
+    """Links between the two sides of a comparison, or among all sets without ``side``.
 
     ``met`` has each set's node of every run.  A pair counts in the first run
     in which it met, so pairs that meet again aren't counted twice.
     """
-    first = np.flatnonzero(side == 0)
-    second = np.flatnonzero(side == 1) if side.any() else first
+    first = np.arange(len(sets)) if side is None else np.flatnonzero(side == 0)
+    second = first if side is None else np.flatnonzero(side == 1)
     sizes = np.array([len(s) for s in sets])
     shared = _overlaps([sets[i] for i in first], [sets[i] for i in second])
     linked = shared >= MIN_SIMILARITY * (sizes[first][:, None] + sizes[second][None, :] - shared) - 1e-6
@@ -135,8 +141,9 @@ def _compare_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def compared(table: pa.Table) -> pa.RecordBatch:
         met = np.array(table["met"].to_pylist(), np.int64).reshape(table.num_rows, RUNS)
-        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        side = table["side"].to_numpy()
+        sets = [np.frombuffer(s, np.uint32) for s in table["shingles"].to_pylist()]
+        one_block = table["low"][0].as_py() == table["high"][0].as_py()
+        side = None if one_block else table["side"].to_numpy()
         return record_batch(_compare(table["bucket"][0].as_py(), side, table["content"].to_pylist(), sets, met), _LINKS)
 
     held: list[pa.Table] = []

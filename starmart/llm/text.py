@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _FACTOR = 0x9E3779B97F4A7C15
 _FACTOR_INVERSE = pow(_FACTOR, -1, 1 << 64)
