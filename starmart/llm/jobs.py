@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, language, length_packing, licences, near_copies, personal_data, quality, secret_scan, token_blocks
+from starmart.llm import contamination, language, length_packing, licences, near_copies, personal_data, quality, repeats, secret_scan, token_blocks
 from starmart.llm.spans import plain_count, span_list
 from starmart.llm.storage import scratch
 from starmart.sources.tables import read_table
@@ -74,3 +74,9 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph of the documents that reads like a licence notice, with its family."""
     return licences.licence_notices(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages that a document before it has."""
+    kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
