@@ -25,7 +25,7 @@ from starmart.llm.text import mix, record_batch, shingle_sets, slices
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-TARGET_RECALL = 0.99
+TARGET_RECALL = 0.999
 DEPTH = 3
 #: Runs after which a pair at the threshold has met even if every node on its path was split.
 RUNS = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - MIN_SIMILARITY**DEPTH))
@@ -241,7 +241,7 @@ def near_copy_classes(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
         roots.select(F.col("node").alias("content"), "root").join(counts, "content", "left"), "content", "left"
     )
     known = known.withColumn("root", F.coalesce("root", "content"))
-    names = known.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    names = stored(known.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id")), "names")
     return known.join(names, "root", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.tables import Warehouse, checkpoint_dir
 
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch(spark: SparkSession, name: str) -> Warehouse:
     """A new folder of tables in the shared checkpoint folder."""
@@ -15,7 +17,16 @@ def scratch(spark: SparkSession, name: str) -> Warehouse:
 
 
 def stored(df: DataFrame, name: str = "step") -> DataFrame:
-    """``df`` written once and read back, so that later steps neither repeat nor depend on the work behind it."""
-    folder = scratch(df.sparkSession, name)
-    folder.save(df, "rows")
+    """``df`` written once and read back, so that later steps neither repeat nor depend on the work behind it.
+
+    The shuffle files of that work are deleted as soon as the table is written.
+    """
+    spark = df.sparkSession
+    folder = scratch(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        folder.save(df, "rows")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return folder.load("rows")
