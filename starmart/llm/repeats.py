@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +22,16 @@ from starmart.llm.storage import stored
 from starmart.llm.text import mix, record_batch, slices, text_bytes
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 20
 #: Fragments compared at once, about; all fragments of an anchor stay together.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 5_000
 
 _NO_DOC = np.iinfo(np.int64).max
 _ANCHORS = pa.schema([("anchor", pa.int64()), ("doc", pa.int64())])
 _FRAGMENTS = pa.schema(
-    [("anchor", pa.int64()), ("fragment", pa.binary()), ("doc", pa.int64()), ("version", pa.int64()), ("at", pa.int64())]
+    [("anchor", pa.int64()), ("fragment", pa.binary()), ("doc", pa.int64()), ("version", pa.int32()), ("at", pa.int64())]
 )
-_SPANS = pa.schema([("doc", pa.int64()), ("version", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
+_SPANS = pa.schema([("doc", pa.int64()), ("version", pa.int32()), ("first", pa.int64()), ("last", pa.int64())])
 _KEPT = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
 
@@ -39,15 +40,13 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     count = len(data) - MIN_BYTES + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashed, size, factor = data.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
-    eight = hashed
-    while size < 16:  # hashes of 2, 4, 8 and 16 bytes, each from two halves
-        power = np.uint64(pow(factor, size, 1 << 64))
-        hashed = hashed[: len(hashed) - size] * power + hashed[size:]
-        size *= 2
-        eight = hashed if size == 8 else eight
+    hashed, factor = {1: data.astype(np.uint64) + np.uint64(1)}, 0x9E3779B97F4A7C15
+    for size in (1, 2, 4, 8):  # hashes of 2, 4, 8 and 16 bytes, each from two halves
+        half = hashed[size]
+        hashed[2 * size] = half[: len(half) - size] * np.uint64(pow(factor, size, 1 << 64)) + half[size:]
     rest = np.uint64(pow(factor, ANCHOR_BYTES - 16, 1 << 64))
-    least = mix(hashed[: len(data) - ANCHOR_BYTES + 1] * rest + eight[16 : 16 + len(data) - ANCHOR_BYTES + 1])
+    strings = len(data) - ANCHOR_BYTES + 1
+    least = mix(hashed[16][:strings] * rest + hashed[ANCHOR_BYTES - 16][16 : 16 + strings])
     width, reach = MIN_BYTES - ANCHOR_BYTES + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -127,74 +126,91 @@ def _fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _suffix_order(text: np.ndarray) -> np.ndarray:
     """Positions of ``text`` in order of the suffixes that start there, by doubling the compared length."""
-    rank, size = text.astype(np.int64), 1
+    bits = int(text.max() + 1).bit_length()
+    size = 63 // bits
+    padded = np.append(text + 1, np.zeros(size, np.int64))
+    keys = np.zeros(len(text), np.int64)
+    for k in range(size):
+        keys = (keys << bits) | padded[k : k + len(text)]
+    order = np.argsort(keys)
+    slots, keys = np.arange(len(text)), keys[order]
+    rank = np.zeros(2 * len(text) + size, np.int64)
     while True:
-        following = np.zeros(len(text), np.int64)
-        following[:-size] = rank[size:] + 1
-        keys = rank * (int(rank.max()) + 2) + following
-        order = np.argsort(keys, kind="stable")
-        new = np.ones(len(text), bool)
-        new[1:] = keys[order[1:]] != keys[order[:-1]]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(new) - 1
-        size *= 2
-        if new.all() or size >= len(text):
+        new = np.ones(len(slots) + 1, bool)  # a rank is the first slot of the suffixes that are still equal
+        new[1:-1] = keys[1:] != keys[:-1]
+        rank[order[slots]] = slots[np.flatnonzero(new[:-1])[np.cumsum(new[:-1]) - 1]] + 1
+        slots = slots[~(new[:-1] & new[1:])]
+        if not len(slots):
             return order
+        tied = order[slots]
+        keys = rank[tied] * (len(text) + 1) + rank[tied + size]
+        sorted_ = np.argsort(keys)
+        order[slots], keys = tied[sorted_], keys[sorted_]
+        size *= 2
+
 
+def earlier_runs(fragments: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows of ``MIN_BYTES`` bytes that also occur in a fragment of a smaller doc.
 
-def earlier_windows(fragments: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-    """For each fragment, which of its windows of ``MIN_BYTES`` bytes also occur in a fragment of a smaller doc."""
-    ends = np.cumsum([len(f) + 1 for f in fragments])
-    text = np.zeros(ends[-1], np.int64)
+    For each run: its fragment, its first window and the window after its last.
+    """
+    data, offsets = text_bytes(fragments)
+    count = len(fragments)
+    ends = offsets[1:] + np.arange(1, count + 1)
+    text = np.empty(len(data) + count, np.int64)
     body = np.ones(len(text), bool)
     body[ends - 1] = False
-    text[body] = np.frombuffer(b"".join(fragments), np.uint8).astype(np.int64) + len(fragments)
-    text[ends - 1] = np.arange(len(fragments))  # ends differ, so no common beginning goes beyond a fragment
+    text[body] = data.astype(np.int64) + count
+    text[ends - 1] = np.arange(count)  # ends differ, so no common beginning goes beyond a fragment
 
     order = _suffix_order(text)
     before = text[order - 1]  # the transform: the byte in front of each suffix
     extended = np.argsort(before, kind="stable")  # where the suffixes come from that start one byte earlier
     new_byte = np.ones(len(text), bool)
     new_byte[1:] = before[extended[1:]] != before[extended[:-1]]
-    interval = np.zeros(len(text), np.int64)
+    interval = np.zeros(len(text), np.int32)
     for _ in range(MIN_BYTES):
         source = interval[extended]
         starts = new_byte.copy()
         starts[1:] |= source[1:] != source[:-1]
-        interval = np.cumsum(starts) - 1
+        interval = np.cumsum(starts, dtype=np.int32)
 
     owner = np.searchsorted(ends, order, "right")
     window = order + MIN_BYTES < ends[owner]
     doc = np.where(window, docs[owner], _NO_DOC)
-    least = np.minimum.reduceat(doc, np.flatnonzero(np.diff(interval, prepend=-1)))
-    earlier = np.zeros(len(text), bool)
-    earlier[order] = window & (least[interval] < doc)
-    return [earlier[end - len(f) - 1 : end - MIN_BYTES] for f, end in zip(fragments, ends)]
+    least = np.minimum.reduceat(doc, np.flatnonzero(np.diff(interval, prepend=0)))
+    earlier = np.zeros(len(text), np.int8)
+    earlier[order] = window & (least[interval - 1] < doc)
+    edges = np.flatnonzero(np.diff(earlier, prepend=0, append=0))
+    first, last = edges[::2], edges[1::2]
+    fragment = np.searchsorted(ends, first, "right")
+    start = offsets[fragment] + fragment
+    return fragment, first - start, last - start
 
 
 def _repeated(rows: pa.Table) -> pa.RecordBatch:
     """Byte spans covered by windows of smaller docs, for the fragments of whole anchors in order."""
+    rows = rows.combine_chunks()
     anchors, docs, versions, at = (rows[n].to_numpy() for n in ("anchor", "doc", "version", "at"))
-    texts = rows["fragment"].to_pylist()
-    new = np.array([True] + [a != b for a, b in zip(texts[1:], texts[:-1])])
+    fragments = pa.concat_arrays(rows["fragment"].chunks)
+    sizes = pc.binary_length(fragments).to_numpy()
+    new = np.ones(len(rows), bool)
+    new[1:] = pc.not_equal(fragments[1:], fragments[:-1]).to_numpy(zero_copy_only=False)
     new[1:] |= anchors[1:] != anchors[:-1]
-    starts = np.flatnonzero(new)
-    distinct = np.cumsum(new) - 1
-    first_doc = docs[starts]
-    later = docs > first_doc[distinct]
-    spans = [(docs[i], versions[i], at[i], at[i] + len(texts[i])) for i in np.flatnonzero(later)]
-
-    kinds = anchors[starts]
-    _, kind, sizes = np.unique(kinds, return_inverse=True, return_counts=True)
-    mixed = np.flatnonzero(sizes[kind] > 1)
+    starts, distinct = np.flatnonzero(new), np.cumsum(new) - 1
+    later = np.flatnonzero(docs > docs[starts][distinct])
+    found = [(later, at[later], at[later] + sizes[later])]
+
+    _, kind, kinds = np.unique(anchors[starts], return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(kinds[kind] > 1)
     if len(mixed):
-        found = dict(zip(mixed.tolist(), earlier_windows([texts[starts[m]] for m in mixed], first_doc[mixed])))
-        for i in np.flatnonzero(~later & np.isin(distinct, mixed)):
-            edges = np.flatnonzero(np.diff(found[int(distinct[i])].astype(np.int8), prepend=0, append=0))
-            spans += [
-                (docs[i], versions[i], at[i] + a, at[i] + b + MIN_BYTES - 1) for a, b in zip(edges[::2], edges[1::2])
-            ]
-    return record_batch(dict(zip(_SPANS.names, zip(*spans) if spans else [[]] * 4)), _SPANS)
+        fragment, first, last = earlier_runs(fragments.take(pa.array(starts[mixed])), docs[starts[mixed]])
+        # The first doc of a fragment may have it in several places, which follow each other.
+        same = np.add.reduceat((docs == docs[starts][distinct]).astype(np.int64), starts)[mixed[fragment]]
+        place = np.repeat(starts[mixed[fragment]], same) + np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
+        found.append((place, at[place] + np.repeat(first, same), at[place] + np.repeat(last, same) + MIN_BYTES - 1))
+    row, first, last = (np.concatenate(parts) for parts in zip(*found))
+    return record_batch({"doc": docs[row], "version": versions[row], "first": first, "last": last}, _SPANS)
 
 
 def _repeated_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,14 +266,14 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id
         "anchors",
     )
     by_doc = shared.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
-    version = F.xxhash64("text")
+    version = F.hash("text")
     spans = stored(
         known.join(by_doc, "doc")
         .select("doc", version, "text", "anchors")
-        .mapInArrow(_fragments, "anchor long, fragment binary, doc long, version long, at long")
+        .mapInArrow(_fragments, "anchor long, fragment binary, doc long, version int, at long")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "fragment", "doc")
-        .mapInArrow(_repeated_spans, "doc long, version long, first long, last long"),
+        .mapInArrow(_repeated_spans, "doc long, version int, first long, last long"),
         "spans",
     )
     removed = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
