@@ -7,39 +7,44 @@ from pyspark.sql import functions as F
 
 from starmart.llm import contamination, language, length_packing, licences, near_copies, personal_data, quality, repeats, secret_scan, token_blocks
 from starmart.llm.spans import plain_count, span_list
-from starmart.llm.storage import scratch
+from starmart.llm.storage import scratch, use_text_batches
 from starmart.sources.tables import read_table
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_text_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, log ratio and verdict of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     judged = quality.add_verdicts(docs, read_table(spark, data_dir, "labels"), "verdict")
     return judged.select("doc_id", "verdict.*")
 
 
 def packed_token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as rows of token ids of one width, with segment ends and positions."""
-    return token_blocks.token_blocks(read_table(spark, data_dir, "documents"))
+    return token_blocks.token_blocks(_documents(spark, data_dir))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item where the document contains the item, with the share it has."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     found = contamination.add_matches(docs, read_table(spark, data_dir, "benchmark"), "matches")
     return found.select("doc_id", F.inline("matches"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
-    pieces = length_packing.document_pieces(read_table(spark, data_dir, "documents"))
+    pieces = length_packing.document_pieces(_documents(spark, data_dir))
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return length_packing.pack(checked)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts and digest of the plain kinds, and all spans."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     found = secret_scan.add_secrets(docs, scratch(spark, "secrets"), "secrets")
     return found.select(
         "doc_id",
@@ -51,12 +56,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies and the number of linked texts of every document."""
-    return near_copies.near_copy_classes(read_table(spark, data_dir, "documents"))
+    return near_copies.near_copy_classes(_documents(spark, data_dir))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts and digest of the plain forms, and all spans."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     found = docs.select("doc_id", personal_data.personal_data_in("text").alias("found"))
     return found.select(
         "doc_id",
@@ -68,15 +73,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page, with likelihoods fitted on documents of known language."""
-    return language.page_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+    return language.page_languages(read_table(spark, data_dir, "pages"), _documents(spark, data_dir))
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph of the documents that reads like a licence notice, with its family."""
-    return licences.licence_notices(read_table(spark, data_dir, "documents"))
+    return licences.licence_notices(_documents(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages that a document before it has."""
-    kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    kept = repeats.remove_repeats(_documents(spark, data_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
