@@ -52,6 +52,9 @@ def parse_date(c: ColumnOrName) -> Column:
     return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, DATE_FORMAT))
 
 
+DOUBLE_TEXT_PATTERN = r"^(?i:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan)$"
+
+
 def parse_int(c: ColumnOrName) -> Column:
     """Integer text to an int, truncating a fraction toward zero.
 
@@ -75,8 +78,13 @@ def parse_decimal(c: ColumnOrName) -> Column:
 
 
 def parse_double(c: ColumnOrName) -> Column:
-    """Numeric text (also ``NaN`` and a ``d``/``f`` suffix) to a double, else NULL."""
-    return trim_space(c).try_cast("double")
+    """Decimal or exponent notation with an optional ``d`` or ``f`` suffix, or ``NaN``, to a double, else NULL.
+
+    Hexadecimal numbers, infinities and numbers beyond the range give NULL.
+    """
+    text = trim_space(c)
+    value = F.when(text.rlike(DOUBLE_TEXT_PATTERN), text.try_cast("double"))
+    return F.when(F.isnan(value) | (F.abs(value) < float("inf")), value)
 
 
 def parse_failed(text: ColumnOrName, parsed: Column) -> Column:

@@ -371,7 +371,9 @@ def product_pairs_bought_together(staged: DataFrame, min_visits: int = 3, visit_
             "together",
             "visits_a",
             "visits_b",
-            (F.col("together") * total_visits / (F.col("visits_a") * F.col("visits_b"))).cast("double").alias("lift"),
+            (
+                F.col("together").cast("double") * total_visits / (F.col("visits_a").cast("double") * F.col("visits_b"))
+            ).alias("lift"),
         )
     )
 

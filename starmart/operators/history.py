@@ -44,7 +44,7 @@ def version_history(lines: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     values = [F.col(c).asc_nulls_first() for c in tracked]
     base = lines.select(key, *tracked, "received_at", "source_file", "id")
     by_time = global_positions(base, [F.col(key).asc(), *order, *values], "_pos_time")
-    by_value = global_positions(by_time, [F.col(key).asc(), *values, *order], "_pos_value")
+    by_value = global_positions(by_time, [F.col(key).asc(), *values, *order, F.col("_pos_time")], "_pos_value")
     runs = by_value.groupBy(key, *tracked, (F.col("_pos_time") - F.col("_pos_value")).alias("_run")).agg(
         F.min("_pos_time").alias("_first_pos"), F.min("received_at").alias("valid_from")
     )

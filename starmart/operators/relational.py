@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.parsing import MONEY_TYPE
+from starmart.sources.tables import stored
 
 # Spark's own mean of a decimal(18,2) column keeps its running sum as
 # decimal(28,2), divides by the count as decimal(20,0) and returns
@@ -94,9 +95,13 @@ def global_positions(
     turns it into a global one.  ``order`` must be a total order for the
     positions to be deterministic.  With ``total``, that column carries the
     frame's row count, summed from the same per-partition counts.
+
+    The ranged rows are stored once.  Range boundaries are sampled and adaptive
+    execution merges partitions, so counting and placing the rows from two
+    evaluations could disagree on the partitions.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mono", F.monotonically_increasing_id()).select(
+    tagged = stored(ranged.withColumn("_mono", F.monotonically_increasing_id()), "positions").select(
         "*",
         F.shiftright(F.col("_mono"), 33).alias("_part"),
         (F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"),

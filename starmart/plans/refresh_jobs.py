@@ -114,10 +114,11 @@ def write_fact_partitioned(fact: DataFrame, warehouse: Warehouse, name: str = "f
     """Stores the fact partitioned by sale year and month, replacing only the partitions present.
 
     Rows are clustered by (year, month) before the write, so each task writes
-    few partition folders and each partition gets few files.  Undated rows go
+    few partition folders; adaptive execution gives a large month to several
+    tasks and joins small ones.  Undated rows go
     to the ``__HIVE_DEFAULT_PARTITION__`` folder of their own.
     """
-    rows = fact_by_month(fact).repartition("year", "month")
+    rows = fact_by_month(fact).hint("rebalance", "year", "month")
     warehouse.save(rows, name, partition_by=("year", "month"))
     return warehouse.load(name)
 

@@ -74,17 +74,40 @@ def read_landing_from_database(
     )
 
 
+def truncate_statement(table: str) -> str:
+    return f"TRUNCATE TABLE {table}"
+
+
+def run_statement(spark: SparkSession, url: str, statement: str, properties: Mapping[str, str]) -> None:
+    """Runs one statement over a connection of its own, made as Spark makes its connections."""
+    jvm = spark.sparkContext._jvm
+    if "driver" in properties:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+    settings = jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.createStatement().execute(statement)
+    finally:
+        connection.close()
+
+
 def replace_table_rows(
     df: DataFrame, url: str, table: str, properties: Mapping[str, str], num_partitions: int = 8, batch_size: int = 10_000
 ) -> None:
-    """Empties ``table`` (keeping its declared columns and types) and inserts ``df`` with parallel writers."""
+    """Empties ``table``, keeping its declared columns and types, and inserts ``df`` with parallel writers.
+
+    The table is emptied by a statement of our own: Spark's overwrite drops and
+    recreates a table unless it knows that the database truncates safely.
+    """
+    run_statement(df.sparkSession, url, truncate_statement(table), properties)
     (
         df.write.format("jdbc")
-        .mode("overwrite")
+        .mode("append")
         .options(
             url=url,
             dbtable=table,
-            truncate="true",
             numPartitions=str(max(1, num_partitions)),
             batchsize=str(batch_size),
             **properties,
