@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import contamination, language, length_packing, licences, near_copies, personal_data, quality, repeats, secret_scan, token_blocks
+from starmart.llm.session import use_text_batches
 from starmart.llm.spans import plain_count, span_list
-from starmart.llm.storage import scratch, use_text_batches
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_table, scratch
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
