@@ -18,7 +18,7 @@ from starmart.llm.text import free_name
 from starmart.sources.tables import stored
 
 #: Pieces ranked together in one window, about; a common length is split over several.
-RANK_ROWS = 200_000
+RANK_ROWS = 20_000
 
 SLOTS_TYPE = "slot_length long, first_rank long, end_rank long, first_sequence long, each long, first_offset long"
 
