@@ -186,7 +186,9 @@ def licence_notices(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_i
     Texts without words, null ones included, have no notice; repeated rows give
     their notices each.
     """
-    sample = docs.where(F.length(text).between(1, 10_000)).select(text).orderBy(F.xxhash64(text), text).limit(SAMPLE_TEXTS)
+    short = docs.where(F.length(text).between(1, 10_000))
+    chosen = short.select(F.xxhash64(text).alias("h")).orderBy("h").limit(SAMPLE_TEXTS).collect()
+    sample = short.where(F.xxhash64(text).isin([row.h for row in chosen])).select(text).distinct()
     known = [set(n.lower().split()) for notices in NOTICES.values() for n in notices]
     plain = [
         line
