@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import MONEY_TYPE, avg_money, normal_text, sum_money
+from starmart.functions.parsing import MONEY_TYPE, avg_money, normal_text, parse_int, sum_money
 from starmart.operators.relational import distributed_ntile
 
 # Pet categories that get their own pivot column: (column, category text).
@@ -546,3 +546,47 @@ def customer_churn_flags(staged: DataFrame, gap_factor: float = 2.0, single_mont
             F.col("months_since_last") > F.lit(gap_factor) * F.col("mean_gap_months"),
         ).otherwise(F.col("months_since_last") > single_month_limit),
     )
+
+
+def supplier_price_drift(staged: DataFrame) -> DataFrame:
+    """Mean listed unit price per supplier and sale month, and its change from the calendar month before.
+
+    Every line counts once with its own listed price, returns and repeats included.
+    """
+    monthly = (
+        _dated(staged)
+        .groupBy("supplier_id", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.avg("unit_price").cast(MONEY_TYPE).alias("mean_price"))
+    )
+    index = _month_index(F.col("year"), F.col("month"))
+    by_month = Window.partitionBy("supplier_id").orderBy("year", "month")
+    previous = F.when(F.lag(index).over(by_month) == index - 1, F.lag("mean_price").over(by_month))
+    return monthly.withColumn("prev_mean_price", previous).withColumn(
+        "price_change", (F.col("mean_price") - F.col("prev_mean_price")).cast(MONEY_TYPE)
+    )
+
+
+def stock_cover_by_product(staged: DataFrame, days: int = 90) -> DataFrame:
+    """Latest stock of every product and how many days it lasts at the rate of the last ``days`` days.
+
+    The days end with the latest landing.  The latest line with a stock value
+    counts, and of lines that tie there the smallest stock.  Products without
+    recent sales stay, with no cover.
+    """
+    stock = parse_int("product_quantity")
+    number = F.col("id").try_cast("decimal(38,0)")
+    line = F.struct(
+        "received_at", "source_file", number.isNull().alias("no_number"), number.alias("number"), "id",
+        (-stock.cast("long")).alias("less_stock"),
+    )
+    as_of = staged.select(F.max("received_at").cast("date")).scalar()
+    recent = (F.col("sale_date") > F.date_sub(as_of, days)) & (F.col("sale_date") <= as_of)
+    products = staged.groupBy("product_id").agg(
+        F.max(F.when(stock.isNotNull(), line)).alias("latest"),
+        F.coalesce(F.sum(F.when(recent, F.col("quantity"))), F.lit(0)).cast("long").alias("units_sold"),
+    )
+    stock_now = (-F.col("latest.less_stock")).cast("int")
+    return products.select("product_id", stock_now.alias("stock"), "units_sold").withColumn(
+        "days_of_cover",
+        F.when(F.col("units_sold") > 0, F.col("stock").cast("double") * days / F.col("units_sold")),
+    )

@@ -101,6 +101,16 @@ def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.return_rate_by_product(staged_records(spark, data_dir))
 
 
+def supplier_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listed price per supplier and month, with the change from the month before."""
+    return analytics.supplier_price_drift(staged_records(spark, data_dir))
+
+
+def stock_cover_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest stock per product and the days it lasts at the recent rate of sale."""
+    return analytics.stock_cover_by_product(staged_records(spark, data_dir))
+
+
 def price_outlier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose amount paid is far from quantity times listed price."""
     return analytics.price_outlier_sales(staged_records(spark, data_dir))
