@@ -24,9 +24,15 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"\S+")
-#: An at sign, or seven characters of a number: the least that any form has.
-_HINT = r"@|[0-9][-+ ().0-9/]{6}"
 MIN_DIGITS = 9
+#: White space as in ``_TOKEN``, for patterns that know only its ASCII part.
+_SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: An at sign, seven characters of a number as every plain form has, or the
+#: digits of a segment: in one token or in neighbouring ones, whatever else these hold.
+_HINT = (
+    r"@|[0-9][-+ ().0-9/]{6}"
+    rf"|[0-9](?:[^0-9{_SPACE}]*[{_SPACE}]*[^0-9{_SPACE}]*[0-9]){{{MIN_DIGITS - 1}}}"
+)
 #: Numbers in one run that are cut together; a longer run, as in a table, is read in parts.
 RUN_TOKENS = 64
 

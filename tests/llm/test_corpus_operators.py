@@ -25,6 +25,7 @@ from starmart.llm import (
     token_blocks,
     tokens,
 )
+from starmart.llm.spans import find_spans
 from starmart.sources.tables import read_table, scratch
 
 WORDS = ["the", "house", "stands", "near", "a", "river", "and", "old", "trees", "where", "birds", "sing", "été", "日本"]
@@ -136,6 +137,18 @@ def test_personal_data_is_masked_and_other_columns_stay(spark):
     ]
 
 
+def test_numbers_grouped_by_any_white_space_are_masked(spark):
+    # Made-up card numbers and strings.
+    gaps = ["\u00a0", "\t", "\n", "\u2009", "  ", "\x1c"]
+    rows = [(n, f"card {gap.join(['4539', '1488', '0343', '6467'])} end") for n, gap in enumerate(gaps)]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.text for r in masked.collect()} == {"card <card> end"}
+    draw, weights = random.Random(4), segment_model.trained()
+    texts = ["".join(draw.choices("0123456789" * 3 + "a-/.(é\u00a0\t\n\u3000\x85 ", k=24)) for _ in range(1000)]
+    found = [[s._asdict() for s in personal_data.find_personal_data(text, weights)] for text in texts]
+    assert any(found) and find_spans(lambda t: personal_data.find_personal_data(t, weights), personal_data._HINT, pa.array(texts)).to_pylist() == found
+
+
 def test_quality_measures_match_a_plain_count_and_junk_goes(spark, sf01, docs):
     texts = [r.text for r in docs.collect()] + ["a b\na b\n\n \n \na b", "x $# \x0b y\x1fz"]
     found = quality.measures(pa.array(texts, pa.string()))
