@@ -33,8 +33,6 @@ _HINT = (
     r"@|[0-9][-+ ().0-9/]{6}"
     rf"|[0-9](?:[^0-9{_SPACE}]*[{_SPACE}]*[^0-9{_SPACE}]*[0-9]){{{MIN_DIGITS - 1}}}"
 )
-#: Numbers in one run that are cut together; a longer run, as in a table, is read in parts.
-RUN_TOKENS = 64
 
 
 def _digits(text: str) -> str:
@@ -64,7 +62,7 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
         word = token[0].rstrip(".,;:!?")
         if any("0" <= c <= "9" for c in word):
             run.append((token.start(), token.start() + len(word)))
-        if run and (run[-1][0] != token.start() or len(word) < len(token[0]) or len(run) == RUN_TOKENS):
+        if run and (run[-1][0] != token.start() or len(word) < len(token[0])):
             yield run
             run = []
     if run:

@@ -60,15 +60,17 @@ def _segments(tokens: list[str]) -> dict[tuple[int, int], list[str]]:
     }
 
 
+def _score(names: list[str], tokens: int, weights: Weights) -> np.ndarray:
+    """Scores of one segment for each kind."""
+    score = np.sum([weights[n] for n in names if n in weights] or [np.zeros(len(KINDS))], axis=0)
+    if tokens > 1:
+        score = score.copy()
+        score[0] = -np.inf  # tokens of no kind stand alone
+    return score
+
+
 def _scores(segments: dict[tuple[int, int], list[str]], weights: Weights) -> dict[tuple[int, int], np.ndarray]:
-    scores = {}
-    for (a, b), names in segments.items():
-        score = np.sum([weights[n] for n in names if n in weights] or [np.zeros(len(KINDS))], axis=0)
-        if b - a > 1:
-            score = score.copy()
-            score[0] = -np.inf  # tokens of no kind stand alone
-        scores[a, b] = score
-    return scores
+    return {(a, b): _score(names, b - a, weights) for (a, b), names in segments.items()}
 
 
 def _follow(weights: Weights) -> np.ndarray:
@@ -78,20 +80,20 @@ def _follow(weights: Weights) -> np.ndarray:
 
 def best_cut(tokens: list[str], weights: Weights) -> list[tuple[int, int, str]]:
     """The best segments of a run as (first token, token after the last, kind), without those of no kind."""
-    scores, follow = _scores(_segments(tokens), weights), _follow(weights)
+    follow = _follow(weights)
     best = np.full((len(tokens) + 1, len(KINDS)), -np.inf)
     best[0, 0] = 0
-    back: dict[tuple[int, int], tuple[int, int]] = {}
+    back = np.zeros((len(tokens) + 1, len(KINDS), 2), np.int64)  # first token of the last segment, and the kind before it
     for b in range(1, len(tokens) + 1):
         for a in range(max(0, b - MAX_TOKENS), b):
             reach = best[a][:, None] + follow
-            total = reach.max(axis=0) + scores[a, b]
+            total = reach.max(axis=0) + _score(features(" ".join(tokens[a:b]), b - a), b - a, weights)
             for kind in np.flatnonzero(total > best[b]):
                 best[b, kind] = total[kind]
-                back[b, int(kind)] = (a, int(reach[:, kind].argmax()))
+                back[b, kind] = a, reach[:, kind].argmax()
     found, at, kind = [], len(tokens), int(best[-1].argmax())
     while at:
-        a, before = back[at, kind]
+        a, before = back[at, kind].tolist()
         if kind:
             found.append((a, at, KINDS[kind]))
         at, kind = a, before

@@ -149,6 +149,14 @@ def test_numbers_grouped_by_any_white_space_are_masked(spark):
     assert any(found) and find_spans(lambda t: personal_data.find_personal_data(t, weights), personal_data._HINT, pa.array(texts)).to_pylist() == found
 
 
+def test_every_number_of_a_long_table_is_found():
+    # A made-up table of phone numbers.
+    rows = [f"{1000 + n} (724) 555-{7000 + n}" for n in range(300)]
+    text = "\n".join(rows)
+    found = personal_data.find_personal_data(text, segment_model.trained())
+    assert [text[s.start : s.end] for s in found if s.kind == "phone"] == [row[5:] for row in rows]
+
+
 def test_quality_measures_match_a_plain_count_and_junk_goes(spark, sf01, docs):
     texts = [r.text for r in docs.collect()] + ["a b\na b\n\n \n \na b", "x $# \x0b y\x1fz"]
     found = quality.measures(pa.array(texts, pa.string()))
