@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: A mark with an id of its own, the first after the ranks, also where a text spells it out.
+END_OF_TEXT = "<|endoftext|>"
 
 PIECES_TYPE = "array<struct<piece int, start long, length long, ids binary>>"
 _PIECES_ARROW = pa.list_(
@@ -32,14 +34,15 @@ def encoder(vocabulary: str | None = None) -> tiktoken.Encoding:
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    marks = {END_OF_TEXT: len(ranks)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=marks)
 
 
 def encoded(column: pa.Array, vocabulary: str | None = None) -> Iterator[np.ndarray]:
     """The ids of each text and ``END_ID`` as little-endian 32-bit numbers; a null text is empty."""
-    encode = encoder(vocabulary).encode_ordinary
+    encode = encoder(vocabulary).encode
     for text in column:
-        ids = encode(text.as_py() or "")
+        ids = encode(text.as_py() or "", allowed_special="all")
         ids.append(END_ID)
         yield np.array(ids, "<u4")
 

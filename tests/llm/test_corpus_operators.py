@@ -46,9 +46,9 @@ def docs(spark):
 
 def test_token_ids_equal_those_of_the_reference_tokenizer(sf01, spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     draw = random.Random(2)
     odd = ["".join(draw.choices("a B9'\n\t\r\x1c\x85  é日😀<|>", k=40)) for _ in range(500)]
+    odd += [f"{a[:9]}<|endoftext|>{b[:9]}<|endoftext|>" for a, b in zip(odd, odd[1:])]
     texts = odd + [r.text for r in read_table(spark, sf01, "documents").select("text").limit(200).collect()]
     expected = [e.ids + [tokens.END_ID] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [ids.tolist() for ids in tokens.encoded(pa.array(texts))] == expected
@@ -73,10 +73,10 @@ def test_blocks_give_back_every_text(docs):
         for doc_id, start, a, b in zip(block.doc_ids, block.starts, ends[:-1], ends[1:]):
             assert positions[a:b].tolist() == list(range(b - a))
             texts.setdefault(doc_id, {})[start] = ids[a:b].tolist()
-    encode = tokens.encoder().encode_ordinary
+    encode = tokens.encoder().encode
     for row in docs.collect():
         whole = sum((texts[row.doc_id][s] for s in sorted(texts[row.doc_id])), [])
-        assert whole == encode(row.text or "") + [tokens.END_ID]
+        assert whole == encode(row.text or "", allowed_special="all") + [tokens.END_ID]
 
 
 def test_repeated_strings_go_from_later_documents(docs):
