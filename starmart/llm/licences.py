@@ -1,8 +1,9 @@
 """Licence notices in texts, by family.
 
-A logistic regression over hashed words and word pairs reads every paragraph
-and gives it to a licence family or to none.  Known notices of that family then
-confirm it: a paragraph that shares little with them is dropped.
+A logistic regression over hashed words and word pairs reads every line, and
+neighbouring lines together where a notice can be wrapped over them, and gives
+them to a licence family or to none.  Known notices of that family then confirm
+it: lines that share little with them are dropped.
 """
 
 from __future__ import annotations
@@ -62,6 +63,8 @@ SAMPLE_TEXTS = 300
 EXAMPLES = 4000
 EPOCHS = 12
 MIN_PROBABILITY = 0.5
+#: Words of the longest notice: lines are read together while those between the first and the last have fewer.
+NOTICE_WORDS = max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
 #: Shares of a known notice that a paragraph needs to be reported, and to be confirmed.
 MIN_SHARE = 0.25
 CONFIRMED_SHARE = 0.6
@@ -153,36 +156,85 @@ def _notice_words() -> dict[int, list[np.ndarray]]:
     return known
 
 
+def _joins(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each line the pair of its last word and the next line's first; the last line has its last word."""
+    pairs, _ = windows(features[:, 0], np.array([0, len(features)]), 2)
+    return np.append(pairs, features[-1:, 0])[np.maximum(bounds[1:] - 1, 0)]
+
+
+def _wrapped(
+    features: np.ndarray, bounds: np.ndarray, text_of: np.ndarray, number: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For one line, two and so on: how many, where they start, and their scores as if they were one line.
+
+    Lines without words, such as empty ones or bare comment marks, are never joined.
+    """
+    yield 1, np.arange(len(text_of)), _scores(features, bounds, weights)
+    shift = np.uint64(64 - FEATURE_BITS)
+    sums = np.zeros((len(features) + 1, len(FAMILIES)))
+    np.cumsum(weights[(features >> shift).astype(np.int64)].sum(axis=1), axis=0, out=sums[1:])
+    ends = features[np.maximum(bounds[1:] - 1, 0), 1]
+    change = np.zeros((len(text_of) + 1, len(FAMILIES)))  # a joined line's last word has a pair after all
+    joined = weights[(_joins(features, bounds) >> shift).astype(np.int64)] - weights[(ends >> shift).astype(np.int64)]
+    np.cumsum(joined, axis=0, out=change[1:])
+    full = np.diff(bounds) > 0
+    follows = full[1:] & full[:-1] & (text_of[1:] == text_of[:-1]) & (np.diff(number) == 1)
+    first, count = np.flatnonzero(follows), 2
+    while len(first):
+        last = first + count - 1
+        total = sums[bounds[last + 1]] - sums[bounds[first]] + change[last] - change[first]
+        yield count, first, total / np.sqrt(2 * (bounds[last + 1] - bounds[first]))[:, None]
+        more = first[(last < len(follows)) & (bounds[last + 1] - bounds[first + 1] < NOTICE_WORDS)]
+        first, count = more[follows[more + count - 1]], count + 1
+
+
 def _found(column: pa.Array, weights: np.ndarray, factor: float) -> Iterator[list[dict]]:
     known = _notice_words()
     for part in slices(column):
         rows: list[list[dict]] = [[] for _ in range(len(part))]
         features, bounds, text_of, number = _paragraphs(part)
+        hits = []
         if len(features):
-            chance = _probabilities(factor * _scores(features, bounds, weights))
-            family = chance.argmax(axis=1)
-            for line in np.flatnonzero((family > 0) & (chance.max(axis=1) >= MIN_PROBABILITY)):
-                words = features[bounds[line] : bounds[line + 1]]
-                share = max(float(np.isin(notice, words).mean()) for notice in known[family[line]])
-                if share < MIN_SHARE:
-                    continue
-                rows[text_of[line]].append(
-                    {
-                        "paragraph": int(number[line]),
-                        "family": FAMILIES[family[line]],
-                        "probability": float(chance[line].max()),
-                        "similarity": share,
-                        "confirmed": share >= CONFIRMED_SHARE,
-                    }
-                )
+            joins = _joins(features, bounds)
+            for count, first, scores in _wrapped(features, bounds, text_of, number, weights):
+                chance = _probabilities(factor * scores)
+                family = chance.argmax(axis=1)
+                for n in np.flatnonzero((family > 0) & (chance.max(axis=1) >= MIN_PROBABILITY)):
+                    line = int(first[n])
+                    words = features[bounds[line] : bounds[line + count]].copy()
+                    words[bounds[line + 1 : line + count] - 1 - bounds[line], 1] = joins[line : line + count - 1]
+                    words = np.unique(words)
+                    shared = [(int(np.isin(notice, words).sum()), len(notice)) for notice in known[family[n]]]
+                    share = max(have / size for have, size in shared)
+                    if share >= MIN_SHARE:
+                        fit = max(2 * have / (size + len(words)) for have, size in shared)
+                        hits.append((-fit, count, line, int(family[n]), float(chance[n].max()), share))
+        taken: set[tuple[int, int]] = set()
+        chosen = []
+        for _, count, line, family, chance, share in sorted(hits):  # the lines that fit a notice best, each line once
+            own = {(family, k) for k in range(line, line + count)}
+            if taken.isdisjoint(own):
+                taken |= own
+                chosen.append((line, family, chance, share))
+        for line, family, chance, share in sorted(chosen):
+            rows[text_of[line]].append(
+                {
+                    "paragraph": int(number[line]),
+                    "family": FAMILIES[family],
+                    "probability": chance,
+                    "similarity": share,
+                    "confirmed": share >= CONFIRMED_SHARE,
+                }
+            )
         yield from rows
 
 
 def licence_notices(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per paragraph that reads like a licence notice.
+    """One row per line, or neighbouring lines together, that read like a licence notice.
 
-    ``paragraph`` counts lines from 0, empty ones too.  ``similarity`` is the
-    share of a known notice's words and word pairs that the paragraph has.
+    ``paragraph`` is the notice's first line, counted from 0, empty ones too.
+    ``similarity`` is the share of a known notice's words and word pairs that
+    its lines have.
     Texts without words, null ones included, have no notice; repeated rows give
     their notices each.
     """

@@ -179,6 +179,19 @@ def test_notices_are_confirmed_and_prose_is_not(spark, docs):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(50, 2, "mit")]
 
 
+def test_wrapped_notices_are_confirmed(spark, docs):
+    lines = [
+        "This program is free software: you can redistribute it and/or modify",
+        "it under the terms of the GNU General Public License as published by",
+        "the Free Software Foundation, either version 3 of the License, or",
+    ]
+    narrow = "Permission is hereby\ngranted, free of\ncharge, to any person\nobtaining a copy of\nthis software"
+    rows = [(50, "first\n\n" + "\n".join(lines)), (51, "/*\n * " + "\n * ".join(lines) + "\n */"), (52, narrow)]
+    texts = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = licences.licence_notices(texts).where("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(50, 2, "gpl"), (51, 1, "gpl"), (52, 0, "mit")]
+
+
 def test_page_languages_on_held_out_pages(spark, sf01):
     pages, documents = read_table(spark, sf01, "pages"), read_table(spark, sf01, "documents")
     found = language.page_languages(pages.selectExpr("page_id", "url", "regexp_replace(html, ' lang=', ' x=') AS html"), documents)
