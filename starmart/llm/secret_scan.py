@@ -17,7 +17,7 @@ from starmart.llm.spans import SPANS_TYPE, Span, find_spans, overlaps
 from starmart.llm.text import free_name
 from starmart.sources.tables import Warehouse
 
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 BASE_KINDS = ("assign", "access", "hex")
 
 _ASSIGN = re.compile(
@@ -25,9 +25,16 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
+#: A private key up to its end line, or without one over its header and the lines of base64 that follow.
+_KEY_BLOCK = re.compile(
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+    r"|(?:[ \t\r]*\n[ \t]*(?:Proc-Type|DEK-Info):[^\n]*)*(?:[ \t\r]*\n(?=[ \t\r]*\n))?"
+    r"(?:[ \t\r]*\n[ \t]*[A-Za-z0-9+/=]+(?=[ \t\r]*(?:\n|\Z)))*)"
+)
 #: Credentials with a form of their own: key blocks, prefixed tokens, signed tokens, logins inside addresses.
 _FORMS = {
-    "key_block": re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    "key_block": _KEY_BLOCK,
     "prefixed": re.compile(r"\b(?:gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
     "signed": re.compile(r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     "login": re.compile(r"://[^\s/:@]+:[^\s/:@]+@"),
@@ -40,12 +47,20 @@ _HINT = (
 
 
 def find_secrets(text: str) -> list[Span]:
-    """Secrets of one text by start, then kind; a form inside a plain finding is not reported again."""
+    """Secrets of one text by start, then kind; a form that meets a plain finding is not reported again.
+
+    A key block is left out only where a plain finding covers all of it.
+    """
     spans = [Span("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [Span("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [Span("hex", *m.span()) for m in _HEX.finditer(text)]
     formed = [Span(kind, *m.span(), True) for kind, form in _FORMS.items() for m in form.finditer(text)]
-    spans += [span for span in formed if not overlaps(span.start, span.end, spans)]
+    spans += [
+        span
+        for span in formed
+        if not overlaps(span.start, span.end, spans)
+        or span.kind == "key_block" and not any(s.start <= span.start and span.end <= s.end for s in spans)
+    ]
     return sorted(spans, key=lambda s: (s.start, _ORDER[s.kind]))
 
 

@@ -118,6 +118,19 @@ def test_unseen_contents_alone_are_scanned_and_reach_all_paths(spark):
         assert ledger.load("findings").count() == expected_rows
 
 
+def test_key_blocks_cover_the_key():
+    # Made-up keys.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["MIIEabcd+/" * 6, "0123456789abcdef" * 3, "Qx9="])
+    header = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{body}", f"{begin}{header}\n{body}", f"{begin}{header}\n{body}\n{end}"]
+    for key in keys:
+        for before in ("a ", "secret: "):
+            text = f"{before}{key}\nand more words"
+            found = [text[s.start : s.end] for s in secret_scan.find_secrets(text) if s.kind == "key_block"]
+            assert found == [key]
+
+
 def test_segment_model_cuts_held_out_runs():
     draw, weights = random.Random(77), segment_model.trained()
     runs = [segment_model.made_up_run(draw) for _ in range(300)]
