@@ -257,10 +257,16 @@ checked AS (
         names,
         expected,
         list_filter(expected, lambda e: NOT list_contains(names, e)) AS missing_columns,
-        list_filter(names, lambda x, i: NOT list_contains(expected, x) AND list_position(names, x) = i)
-            AS extra_columns,
-        list_filter(names, lambda x, i: list_position(names, x) = i AND len(list_filter(names, lambda y: y = x)) > 1)
-            AS repeated_columns
+        list_filter(
+            names,
+            lambda x, i: (x IS NULL OR NOT list_contains(expected, x))
+                AND len(list_filter(names, lambda y, k: k < i AND y IS NOT DISTINCT FROM x)) = 0
+        ) AS extra_columns,
+        list_filter(
+            names,
+            lambda x, i: len(list_filter(names, lambda y, k: k < i AND y IS NOT DISTINCT FROM x)) = 0
+                AND len(list_filter(names, lambda y: y IS NOT DISTINCT FROM x)) > 1
+        ) AS repeated_columns
     FROM trimmed
 )
 SELECT

@@ -55,6 +55,21 @@ def store_star(spark: SparkSession, landing: DataFrame, warehouse: Warehouse) ->
     return {name: warehouse.load(name) for name in STAR_TABLES}
 
 
+def stage_marts(star_tables: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Computes each mart once, into tables of their own beside the declared ones.
+
+    The NOT NULL check and the load both read these rows.  The quality mart is
+    a projection of the stored product mart.
+    """
+    staged = {}
+    for name, rows in marts.build_marts(star_tables).items():
+        if name != "quality_mart":
+            warehouse.save(rows, f"built_marts/{name}")
+            staged[name] = warehouse.load(f"built_marts/{name}")
+    staged["quality_mart"] = marts.quality_mart_from_product_mart(staged["product_sales_mart"])
+    return staged
+
+
 def store_marts(
     spark: SparkSession,
     star_tables: dict[str, DataFrame],
@@ -70,7 +85,7 @@ def store_marts(
     violations are kept as table ``mart_null_violations`` and the marts are
     loaded as built, so their totals still reconcile with the fact.
     """
-    built = marts.build_marts(star_tables)
+    built = stage_marts(star_tables, warehouse)
     warehouse.save(checks.check_mart_not_null(built, marts.MART_SCHEMAS), "mart_null_violations")
     if not warehouse.load("mart_null_violations").isEmpty():
         if not allow_nulls:
