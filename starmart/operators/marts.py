@@ -97,139 +97,173 @@ MART_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
-def product_sales_mart(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Per product: units, revenue and sale count; name, category, rating and reviews from the dimension."""
-    agg = fact.groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        sum_money("total_price").alias("total_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
-    )
-    dim = dim_product.select(
-        "product_id",
-        F.col("name").alias("product_name"),
-        "category",
-        F.col("rating").alias("avg_rating"),
-        F.col("reviews").cast("bigint").alias("review_count"),
-    )
-    return agg.join(dim, "product_id", "left").select(*MART_SCHEMAS["product_sales_mart"].names)
-
-
-def quality_mart_from_product_mart(product_mart: DataFrame) -> DataFrame:
-    """The quality mart is a projection of the product mart; reusing it saves a second aggregation."""
-    return product_mart.select(
-        "product_id",
-        "product_name",
-        F.col("avg_rating").alias("rating"),
-        "review_count",
-        "total_quantity",
-        "total_revenue",
-    )
-
-
-def quality_mart(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Per product: rating and review count beside units sold and revenue."""
-    return quality_mart_from_product_mart(product_sales_mart(fact, dim_product))
+# Sums and counts that make up every measure of a mart.  They add up over any
+# division of the sales, so a mart can grow by the totals of new sales.
+TOTALS = ("_units", "_sum", "_priced", "_rows", "_price_sum", "_price_rows")
+_TOTAL_TYPES = dict(zip(TOTALS, ("bigint", "decimal(28,2)", "bigint", "bigint", "decimal(38,2)", "bigint")))
 
 
-def customer_sales_mart(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Per customer: total spent, sale count and mean check, with full name and country."""
-    agg = fact.groupBy("customer_id").agg(
-        sum_money("total_price").alias("total_spent"),
-        F.count(F.lit(1)).alias("order_count"),
-        avg_money("total_price").alias("avg_check"),
-    )
-    dim = dim_customer.select(
-        "customer_id",
-        full_name("first_name", "last_name").alias("customer_name"),
-        "country",
+def sales_totals(fact: DataFrame, *keys: str) -> DataFrame:
+    """Per key: units, revenue, priced sales and all sales; no catalogue prices."""
+    return fact.groupBy(*keys).agg(
+        F.sum("quantity").cast("bigint").alias("_units"),
+        F.sum("total_price").cast("decimal(28,2)").alias("_sum"),
+        F.count("total_price").alias("_priced"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.lit(None).cast("decimal(38,2)").alias("_price_sum"),
+        F.lit(None).cast("bigint").alias("_price_rows"),
     )
-    return agg.join(dim, "customer_id", "left").select(*MART_SCHEMAS["customer_sales_mart"].names)
 
 
-def _money_partials() -> list:
-    """Sum and count of non-NULL totals, and row count, for a later exact mean."""
-    return [
-        F.sum("total_price").alias("_sum"),
-        F.count("total_price").alias("_priced"),
-        F.count(F.lit(1)).alias("_rows"),
-    ]
+def added_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """One row per key from several; a sum over nothing but NULLs stays NULL."""
+    return totals.groupBy(*keys).agg(*[F.sum(t).cast(_TOTAL_TYPES[t]).alias(t) for t in TOTALS])
 
 
-def time_sales_mart(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Per calendar year and month with sales: revenue, sale count and mean sale amount.
+def monthly_totals(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Totals per calendar year and month.
 
     The fact is first reduced to one row per date key (map-side), so the
     lookup of year and month joins two calendar-sized inputs and the full fact
     is never shuffled.  Undated sales form one group with NULL year and month.
     """
-    per_day = fact.groupBy("date_id").agg(*_money_partials())
     calendar = dim_date.select("date_id", "year", "month")
-    per_month = (
-        per_day.join(calendar, "date_id", "left")
-        .groupBy("year", "month")
-        .agg(F.sum("_sum").alias("_sum"), F.sum("_priced").alias("_priced"), F.sum("_rows").alias("order_count"))
+    return added_totals(sales_totals(fact, "date_id").join(calendar, "date_id", "left"), "year", "month")
+
+
+def supplier_totals(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Totals per supplier, with the catalogue prices of the products sold.
+
+    The price is the product dimension's kept price, counted once per sale.
+    The fact is reduced to one row per (supplier, product) before the price
+    lookup, so the join never sees individual sales; since a product has one
+    kept price, ``price * sales`` summed and divided by the priced sales gives
+    exactly the per-sale mean.
+    """
+    priced = sales_totals(fact, "supplier_id", "product_id").join(
+        dim_product.select("product_id", "price"), "product_id", "left"
     )
-    return per_month.select(
-        "year",
-        "month",
-        F.col("_sum").cast(MONEY).alias("total_revenue"),
-        "order_count",
-        exact_money_avg(F.col("_sum"), F.col("_priced")).alias("avg_order_size"),
+    with_prices = priced.withColumns(
+        {
+            "_price_sum": F.col("price") * F.col("_rows"),
+            "_price_rows": F.when(F.col("price").isNotNull(), F.col("_rows")).otherwise(F.lit(0)),
+        }
     )
+    return added_totals(with_prices, "supplier_id")
 
 
-def store_sales_mart(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Per store: revenue, sale count and mean check, with name, city and country."""
-    agg = fact.groupBy("store_id").agg(
-        sum_money("total_price").alias("total_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
-        avg_money("total_price").alias("avg_check"),
+def product_mart_rows(totals: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The product mart's columns beside the totals they come from."""
+    dim = dim_product.select(
+        "product_id",
+        F.col("name").alias("product_name"),
+        "category",
+        F.col("rating").alias("avg_rating"),
+        F.col("reviews").cast("bigint").alias("review_count"),
+    )
+    return totals.join(dim, "product_id", "left").withColumns(
+        {
+            "total_quantity": F.col("_units"),
+            "total_revenue": F.col("_sum").cast(MONEY),
+            "order_count": F.col("_rows"),
+        }
+    )
+
+
+def customer_mart_rows(totals: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """The customer mart's columns beside the totals they come from."""
+    name = full_name("first_name", "last_name").alias("customer_name")
+    return totals.join(dim_customer.select("customer_id", name, "country"), "customer_id", "left").withColumns(
+        {
+            "total_spent": F.col("_sum").cast(MONEY),
+            "order_count": F.col("_rows"),
+            "avg_check": exact_money_avg(F.col("_sum"), F.col("_priced")),
+        }
     )
+
+
+def time_mart_rows(totals: DataFrame) -> DataFrame:
+    """The monthly mart's columns beside the totals they come from."""
+    return totals.withColumns(
+        {
+            "total_revenue": F.col("_sum").cast(MONEY),
+            "order_count": F.col("_rows"),
+            "avg_order_size": exact_money_avg(F.col("_sum"), F.col("_priced")),
+        }
+    )
+
+
+def store_mart_rows(totals: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """The store mart's columns beside the totals they come from."""
     dim = dim_store.select(
         "store_id",
         F.col("name").alias("store_name"),
         F.col("city").alias("store_city"),
         F.col("country").alias("store_country"),
     )
-    return agg.join(dim, "store_id", "left").select(*MART_SCHEMAS["store_sales_mart"].names)
-
+    return totals.join(dim, "store_id", "left").withColumns(
+        {
+            "total_revenue": F.col("_sum").cast(MONEY),
+            "order_count": F.col("_rows"),
+            "avg_check": exact_money_avg(F.col("_sum"), F.col("_priced")),
+        }
+    )
 
-def supplier_sales_mart(fact: DataFrame, dim_product: DataFrame, dim_supplier: DataFrame) -> DataFrame:
-    """Per supplier: revenue, mean catalogue price of the products sold, and sale count.
 
-    The price is the product dimension's kept price, counted once per sale.
-    The fact is reduced to one row per (supplier, product) before the price
-    lookup, so the join never sees individual sales; since a product has one
-    kept price, ``price * sales`` summed and divided by the priced sales gives
-    exactly the per-sale mean.
-    """
-    per_pair = fact.groupBy("supplier_id", "product_id").agg(*_money_partials())
-    prices = dim_product.select("product_id", F.col("price"))
-    priced = per_pair.join(prices, "product_id", "left").select(
-        "supplier_id",
-        "_sum",
-        "_rows",
-        (F.col("price") * F.col("_rows")).alias("_price_sum"),
-        F.when(F.col("price").isNotNull(), F.col("_rows")).otherwise(F.lit(0)).alias("_price_rows"),
-    )
-    agg = priced.groupBy("supplier_id").agg(
-        F.sum("_sum").cast(MONEY).alias("total_revenue"),
-        F.sum("_rows").alias("order_count"),
-        F.sum("_price_sum").alias("_price_sum"),
-        F.sum("_price_rows").alias("_price_rows"),
-    )
+def supplier_mart_rows(totals: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    """The supplier mart's columns beside the totals they come from."""
     dim = dim_supplier.select(
         "supplier_id",
         F.col("name").alias("supplier_name"),
         F.col("country").alias("supplier_country"),
     )
-    return (
-        agg.withColumn("avg_product_price", exact_money_avg(F.col("_price_sum"), F.col("_price_rows")))
-        .join(dim, "supplier_id", "left")
-        .select(*MART_SCHEMAS["supplier_sales_mart"].names)
+    return totals.join(dim, "supplier_id", "left").withColumns(
+        {
+            "total_revenue": F.col("_sum").cast(MONEY),
+            "order_count": F.col("_rows"),
+            "avg_product_price": exact_money_avg(F.col("_price_sum"), F.col("_price_rows")),
+        }
     )
 
 
+def product_sales_mart(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product: units, revenue and sale count; name, category, rating and reviews from the dimension."""
+    rows = product_mart_rows(sales_totals(fact, "product_id"), dim_product)
+    return rows.select(*MART_SCHEMAS["product_sales_mart"].names)
+
+
+def quality_mart_from_product_mart(product_mart: DataFrame) -> DataFrame:
+    """The quality mart is a projection of the product mart; reusing it saves a second aggregation."""
+    return product_mart.withColumn("rating", F.col("avg_rating")).select(*MART_SCHEMAS["quality_mart"].names)
+
+
+def quality_mart(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product: rating and review count beside units sold and revenue."""
+    return quality_mart_from_product_mart(product_sales_mart(fact, dim_product))
+
+
+def customer_sales_mart(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per customer: total spent, sale count and mean check, with full name and country."""
+    rows = customer_mart_rows(sales_totals(fact, "customer_id"), dim_customer)
+    return rows.select(*MART_SCHEMAS["customer_sales_mart"].names)
+
+
+def time_sales_mart(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per calendar year and month with sales: revenue, sale count and mean sale amount."""
+    return time_mart_rows(monthly_totals(fact, dim_date)).select(*MART_SCHEMAS["time_sales_mart"].names)
+
+
+def store_sales_mart(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Per store: revenue, sale count and mean check, with name, city and country."""
+    return store_mart_rows(sales_totals(fact, "store_id"), dim_store).select(*MART_SCHEMAS["store_sales_mart"].names)
+
+
+def supplier_sales_mart(fact: DataFrame, dim_product: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    """Per supplier: revenue, mean catalogue price of the products sold, and sale count."""
+    rows = supplier_mart_rows(supplier_totals(fact, dim_product), dim_supplier)
+    return rows.select(*MART_SCHEMAS["supplier_sales_mart"].names)
+
+
 def seller_sales_mart(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Per seller: revenue, sale count and mean check, with name, email and country."""
     agg = fact.groupBy("seller_id").agg(

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import corrections, history
-from starmart.plans.inputs import landing_records, sale_corrections, staged_records
+from starmart.operators import corrections
+from starmart.operators.landing import lines_of, loaded_landings, pending_landings
+from starmart.operators.relational import union_all
+from starmart.plans.inputs import landing_files, landing_records, refresh_log, sale_corrections
 from starmart.plans.model import model_warehouse
 from starmart.plans.parsed_lines_sql import date_sql, integer_sql, money_sql
+from starmart.plans.stored_history import CUSTOMER, PRODUCT, HistoryEntity, StoredHistory
 
 
 def apply_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,18 +28,42 @@ def apply_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load("corrected_sales")
 
 
+def _up_to_date_history(spark: SparkSession, data_dir: str, entity: HistoryEntity) -> DataFrame:
+    history = StoredHistory(model_warehouse(spark, data_dir), entity)
+    history.add(landing_records(spark, data_dir))
+    return history.versions()
+
+
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores and returns the customer history: a version per run of unchanged descriptive attributes."""
-    warehouse = model_warehouse(spark, data_dir)
-    warehouse.save(history.customer_history(staged_records(spark, data_dir)), "customer_history", sort_keys=("customer_id", "version"))
-    return warehouse.load("customer_history")
+    """The stored customer history, a version per run of unchanged descriptive attributes,
+    extended by the landings it does not hold yet."""
+    return _up_to_date_history(spark, data_dir, CUSTOMER)
 
 
 def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores and returns the product history: a version per run of unchanged price, rating and reviews."""
-    warehouse = model_warehouse(spark, data_dir)
-    warehouse.save(history.product_history(staged_records(spark, data_dir)), "product_history", sort_keys=("product_id", "version"))
-    return warehouse.load("product_history")
+    """The stored product history, a version per run of unchanged price, rating and reviews,
+    extended by the landings it does not hold yet."""
+    return _up_to_date_history(spark, data_dir, PRODUCT)
+
+
+def incremental_history_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extends the stored histories of the loaded landings by the pending ones.
+
+    One row per customer or product with a pending line: ``entity``, ``id``, its
+    versions before and after, and since when its current version holds.  A
+    repeated run changes nothing and reports the same rows.
+    """
+    records, files = landing_records(spark, data_dir), landing_files(spark, data_dir)
+    log = refresh_log(spark, data_dir)
+    warehouse = model_warehouse(spark, data_dir).child("history_update")
+    reports = []
+    for entity in (CUSTOMER, PRODUCT):
+        history = StoredHistory(warehouse, entity)
+        if not history.exists():
+            history.add(lines_of(records, loaded_landings(files, log)))
+        history.add(lines_of(records, pending_landings(files, log)), known=records)
+        reports.append(history.last_report())
+    return union_all(reports)
 
 
 # Reference SQL (DuckDB, over the landed tables by name) for the corrections

@@ -17,7 +17,7 @@ from starmart.operators import landing as landing_ops
 from starmart.operators import star
 from starmart.operators.relational import union_all
 from starmart.plans.model import STAR_TABLES
-from starmart.sources.tables import BatchedTable, Warehouse
+from starmart.sources.tables import BatchedTable, Warehouse, stored
 
 LOAD_LOG = "load_log"
 LANDING = "landing"
@@ -144,7 +144,7 @@ class IncrementalStar:
         return 0 if top is None else int(top)
 
     def _append(self, staged: DataFrame, run_id: str, first_sale_id: int, existing: dict[str, DataFrame] | None) -> None:
-        built = star.build_star(staged)
+        built = star.build_star(stored(staged, "staged-batch"))
         for spec in star.ENTITY_DIMENSIONS:
             rows = built[spec.table]
             if existing is not None:
@@ -183,11 +183,15 @@ class IncrementalStar:
         self._append(star.stage_sales(landing), run_id, 0, None)
         self._commit(landings, run_id, 0)
 
+    def not_applied(self, pending: DataFrame) -> DataFrame:
+        """Those of the ``pending`` landings whose lines the star does not hold."""
+        applied = self.log().where(F.col("file_id").isNotNull()).select("file_id")
+        return pending.join(applied, "file_id", "left_anti")
+
     def apply(self, records: DataFrame, pending: DataFrame) -> DataFrame:
         """Adds the lines of the ``pending`` landings not yet applied; returns rows added per table."""
         run_id = new_batch_id("star")
-        applied = self.log().where(F.col("file_id").isNotNull()).select("file_id")
-        todo = pending.join(applied, "file_id", "left_anti")
+        todo = self.not_applied(pending)
         self.warehouse.save(todo.select("file_id", "source_file", "received_at"), f"runs/{run_id}")
         todo = self.warehouse.load(f"runs/{run_id}")
         first_sale_id = self.next_sale_id()

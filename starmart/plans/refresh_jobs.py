@@ -19,6 +19,7 @@ from starmart.plans.inputs import landing_files, landing_records, refresh_log
 from starmart.plans.mart_jobs import MART_ROW_COUNTS_SQL
 from starmart.plans.model import mart_database, model_warehouse, store_marts, store_star
 from starmart.plans.star_jobs import STAR_TABLE_COUNTS_SQL
+from starmart.plans.stored_marts import StoredMarts
 from starmart.sources.tables import Warehouse
 
 LANDING_TABLE = "landing"
@@ -92,17 +93,36 @@ def incremental_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select("file_id", "source_file", "rows_loaded")
 
 
+def _loaded_star(spark: SparkSession, data_dir: str, name: str) -> IncrementalStar:
+    """The star kept under ``name``; at first it covers the landings that the refresh log marks loaded."""
+    stars = IncrementalStar(model_warehouse(spark, data_dir).child(name))
+    if not stars.has_log():
+        loaded = landing_ops.loaded_landings(landing_files(spark, data_dir), refresh_log(spark, data_dir))
+        stars.adopt(landing_ops.lines_of(landing_records(spark, data_dir), loaded), loaded)
+    return stars
+
+
 def incremental_star_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extends the stored star with the lines of pending landings: unseen dimension members
     and new fact rows only.  Returns rows added per star table; a rerun adds none."""
-    records = landing_records(spark, data_dir)
-    files = landing_files(spark, data_dir)
-    log = refresh_log(spark, data_dir)
-    stars = IncrementalStar(model_warehouse(spark, data_dir).child("star_update"))
-    if not stars.has_log():
-        loaded = landing_ops.loaded_landings(files, log)
-        stars.adopt(landing_ops.lines_of(records, loaded), loaded)
-    return stars.apply(records, landing_ops.pending_landings(files, log))
+    stars = _loaded_star(spark, data_dir, "star_update")
+    return stars.apply(landing_records(spark, data_dir), pending_landings(spark, data_dir))
+
+
+def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the six stored marts up to date with the lines of pending landings.
+
+    One row per mart: ``table_name``, rows added, rows updated and rows held
+    afterwards.  A repeated run changes nothing and reports the same rows.
+    """
+    stars = _loaded_star(spark, data_dir, "mart_update")
+    marts = StoredMarts(stars)
+    marts.catch_up()
+    pending = stars.not_applied(pending_landings(spark, data_dir))
+    if not pending.isEmpty():
+        stars.apply(landing_records(spark, data_dir), pending)
+        marts.catch_up()
+    return marts.last_report()
 
 
 def fact_by_month(fact: DataFrame) -> DataFrame:

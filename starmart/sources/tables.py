@@ -91,6 +91,13 @@ class Warehouse:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")))
 
+    def folders(self, name: str) -> list[str]:
+        """Names of the files and folders directly inside table ``name``."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
     def save(
         self,
         df: DataFrame,
