@@ -21,7 +21,7 @@ CORRECTED_SALE_COLUMNS = ("source_file", "id", "received_at", "sale_date", "quan
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
-    """The latest valid correction per line: ``source_file``, ``id``, ``action`` and new texts.
+    """The latest valid correction per line: ``source_file``, ``id``, when it was made, ``action`` and new texts.
 
     A ``max`` over a struct led by (corrected_at, correction_id) picks the
     latest; it aggregates map-side, so a line corrected many times costs one
@@ -31,7 +31,65 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     latest = valid.groupBy(*LINE_KEY).agg(
         F.max(F.struct("corrected_at", "correction_id", "action", *CORRECTED_FIELDS)).alias("_c")
     )
-    return latest.select(*LINE_KEY, "_c.correction_id", "_c.action", *[f"_c.{c}" for c in CORRECTED_FIELDS])
+    return latest.select(*LINE_KEY, "_c.*")
+
+
+# A stored sale keeps its landed texts and the correction applied to it, so that
+# a later correction starts from what landed and an older one changes nothing.
+STORED_SALE_COLUMNS = (
+    *CORRECTED_SALE_COLUMNS,
+    *(f"landed_{c}" for c in CORRECTED_FIELDS),
+    "deleted",
+    "corrected_at",
+    "correction_id",
+)
+
+
+def stored_sales(records: DataFrame) -> DataFrame:
+    """Landed lines as stored sales without any correction."""
+    return _with_measures(
+        records.select(
+            *LINE_KEY,
+            "received_at",
+            *[F.col(c).alias(f"landed_{c}") for c in CORRECTED_FIELDS],
+            F.lit(None).cast("timestamp_ntz").alias("corrected_at"),
+            F.lit(None).cast("bigint").alias("correction_id"),
+            F.lit(None).cast("string").alias("action"),
+            *[F.lit(None).cast("string").alias(f"new_{c}") for c in CORRECTED_FIELDS],
+        )
+    )
+
+
+def _with_measures(sales: DataFrame) -> DataFrame:
+    """Stored sales from their landed texts and the correction (``action`` and ``new_`` texts) that counts."""
+    text = {c: F.coalesce(f"new_{c}", f"landed_{c}") for c in CORRECTED_FIELDS}
+    return sales.withColumns(
+        {
+            "sale_date": parse_date(text["sale_date"]),
+            "quantity": parse_int(text["sale_quantity"]),
+            "total_price": parse_decimal(text["sale_total_price"]),
+            "corrected": F.coalesce(F.col("action") == "update", F.lit(False)),
+            "deleted": F.coalesce(F.col("action") == "delete", F.lit(False)),
+        }
+    ).select(*STORED_SALE_COLUMNS)
+
+
+def newly_corrected(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The stored ``sales`` that ``corrections`` change, as they stand afterwards.
+
+    A correction no later than the one a sale already carries changes nothing,
+    so corrections may come in any order and more than once.  A deleted sale
+    stays as a marked row, which a later update brings back.
+    """
+    latest = latest_corrections(corrections).select(
+        *LINE_KEY,
+        F.struct("corrected_at", "correction_id").alias("_made"),
+        "action",
+        *[F.col(c).alias(f"new_{c}") for c in CORRECTED_FIELDS],
+    )
+    carried = F.struct("corrected_at", "correction_id")
+    newer = sales.join(latest, list(LINE_KEY)).where(F.col("correction_id").isNull() | (F.col("_made") > carried))
+    return _with_measures(newer.drop("corrected_at", "correction_id").select("*", "_made.*"))
 
 
 def corrected_lines(records: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -42,22 +100,11 @@ def corrected_lines(records: DataFrame, corrections: DataFrame) -> DataFrame:
     are small and shuffles both sides otherwise.
     """
     latest = latest_corrections(corrections).select(
-        *LINE_KEY, "action", *[F.col(c).alias(f"_new_{c}") for c in CORRECTED_FIELDS]
-    )
-    joined = records.join(latest, list(LINE_KEY), "left").where(
-        F.col("action").isNull() | (F.col("action") != "delete")
-    )
-    updated = F.col("action") == "update"
-    texts = {c: F.when(updated, F.coalesce(F.col(f"_new_{c}"), F.col(c))).otherwise(F.col(c)) for c in CORRECTED_FIELDS}
-    return joined.select(
-        "source_file",
-        "id",
-        "received_at",
-        parse_date(texts["sale_date"]).alias("sale_date"),
-        parse_int(texts["sale_quantity"]).alias("quantity"),
-        parse_decimal(texts["sale_total_price"]).alias("total_price"),
-        F.coalesce(updated, F.lit(False)).alias("corrected"),
+        *LINE_KEY, "corrected_at", "correction_id", "action", *[F.col(c).alias(f"new_{c}") for c in CORRECTED_FIELDS]
     )
+    landed = records.select(*LINE_KEY, "received_at", *[F.col(c).alias(f"landed_{c}") for c in CORRECTED_FIELDS])
+    merged = _with_measures(landed.join(latest, list(LINE_KEY), "left"))
+    return merged.where(~F.col("deleted")).select(*CORRECTED_SALE_COLUMNS)
 
 
 def unmatched_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:

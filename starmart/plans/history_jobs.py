@@ -15,17 +15,22 @@ from starmart.plans.inputs import landing_files, landing_records, refresh_log, s
 from starmart.plans.model import model_warehouse
 from starmart.plans.parsed_lines_sql import date_sql, integer_sql, money_sql
 from starmart.plans.stored_history import CUSTOMER, PRODUCT, HistoryEntity, StoredHistory
+from starmart.sources.corrected_sales import CorrectedSales
 
 
 def apply_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the corrected sale lines (deletes removed, updates applied) and the corrections
-    that name no landed line; returns the corrected lines."""
-    records = landing_records(spark, data_dir)
-    feed = sale_corrections(spark, data_dir)
+    """Merges the corrections into the stored sales, which first take up any landing they lack.
+
+    Stores the corrections that name no landed line as ``unmatched_corrections``
+    and returns the sales as they stand.  A rerun changes nothing.
+    """
+    records, feed = landing_records(spark, data_dir), sale_corrections(spark, data_dir)
     warehouse = model_warehouse(spark, data_dir)
     warehouse.save(corrections.unmatched_corrections(records, feed), "unmatched_corrections")
-    warehouse.save(corrections.corrected_lines(records, feed), "corrected_sales")
-    return warehouse.load("corrected_sales")
+    sales = CorrectedSales(warehouse)
+    sales.add(records)
+    sales.apply(feed)
+    return sales.read()
 
 
 def _up_to_date_history(spark: SparkSession, data_dir: str, entity: HistoryEntity) -> DataFrame:
