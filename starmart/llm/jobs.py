@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, language, length_packing, licences, near_copies, personal_data, quality, repeats, secret_scan, token_blocks
+from starmart.llm import (
+    contamination,
+    filter_audit,
+    hard_negatives,
+    language,
+    length_packing,
+    licences,
+    near_copies,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    token_blocks,
+    warc,
+)
 from starmart.llm.session import use_text_batches
 from starmart.llm.spans import plain_count, span_list
-from starmart.sources.tables import read_table, scratch
+from starmart.sources.tables import new_scratch_dir, read_table, scratch
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +99,38 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages that a document before it has."""
     kept = repeats.remove_repeats(_documents(spark, data_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every page to web archives and reports each record as read back from them."""
+    use_text_batches(spark)
+    folder = new_scratch_dir(spark, "web-archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    return records.select(
+        warc.page_id("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id("refers_to").alias("refers_to"),
+        "intact",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order they can be applied in."""
+    path = f"{data_dir.rstrip('/')}/documents.parquet"
+    counts = filter_audit.count_failures(spark, path, read_table(spark, data_dir, "labels"))
+    return filter_audit.order_report(counts)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, for each of its nearest positives.
+
+    A seventh of the labels is shifted by one, and vectors are compared as
+    whole numbers of 256ths.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.select("vec_id", label.alias("label"), "embedding")
+    return hard_negatives.mine(rows, F.col("vec_id") % 50 == 0)
