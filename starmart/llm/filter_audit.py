@@ -105,6 +105,12 @@ class _Audit:
         self.warehouse.save(summed, f"counters/batch_id={batch_id}")
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches just ``path``: a stream takes a folder as it is, but a single file only by a pattern."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/{{{name}}}"
+
+
 def count_failures(
     spark: SparkSession, path: str, labels: DataFrame, micro_batches: int = MICRO_BATCHES
 ) -> DataFrame:
@@ -121,7 +127,7 @@ def count_failures(
     docs = (
         spark.readStream.schema(spark.read.parquet(path).select("doc_id", "text", "source").schema)
         .option("maxBytesPerTrigger", size)
-        .parquet(path)
+        .parquet(as_pattern(path))
     )
     audit = _Audit(labels, warehouse)
     query = (

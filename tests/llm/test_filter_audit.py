@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 from collections import Counter
@@ -73,7 +74,8 @@ def test_report_matches_filtering_in_every_order(spark, documents, tmp_path, mon
 def test_repeated_rows_and_missing_ids(spark, tmp_path):
     rows = [(None, "t", "a"), (5, "t", "a"), (5, "t", "a"), (4, "u", "a")]
     folder = str(tmp_path / "documents")
-    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(folder)
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(folder)
+    folder = glob.glob(f"{folder}/part-*")[0]  # a single file will do
     labels = spark.createDataFrame([(5, 1, 1), (5, 0, 0)], "doc_id long, quality int, toxic int")
     counts = filter_audit.count_failures(spark, folder, labels)
     a, e, marked = filter_audit.FILTERS["A"], filter_audit.COPY, filter_audit.GOOD + filter_audit.TOXIC
