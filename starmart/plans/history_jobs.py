@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import corrections
+from starmart.operators import corrections, price_history
 from starmart.operators.landing import lines_of, loaded_landings, pending_landings
 from starmart.operators.relational import union_all
-from starmart.plans.inputs import landing_files, landing_records, refresh_log, sale_corrections
+from starmart.plans.inputs import landing_files, landing_records, refresh_log, sale_corrections, staged_records
 from starmart.plans.model import model_warehouse
 from starmart.plans.parsed_lines_sql import date_sql, integer_sql, money_sql
 from starmart.plans.stored_history import CUSTOMER, PRODUCT, HistoryEntity, StoredHistory
@@ -51,6 +51,12 @@ def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return _up_to_date_history(spark, data_dir, PRODUCT)
 
 
+def sale_price_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the catalogue price valid on its date, from the product's stored price history."""
+    versions = _up_to_date_history(spark, data_dir, PRODUCT)
+    return price_history.sale_price_against_history(staged_records(spark, data_dir), versions)
+
+
 def incremental_history_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extends the stored histories of the loaded landings by the pending ones.
 
