@@ -90,26 +90,54 @@ def _candidates(shingles: np.ndarray, bounds: np.ndarray, classes: list[ItemClas
     return pairs
 
 
-def _matches(column: pa.Array, ids: list[int], sets: list[np.ndarray], classes: list[ItemClass]) -> Iterator[list[dict]]:
+@dataclass
+class ItemIndex:
+    """All items of a block: those with shingles by size class, shorter ones by their exact words."""
+
+    ids: list[int]
+    sets: list[np.ndarray]
+    classes: list[ItemClass]
+    short: dict[int, dict[int, list[int]]]  # number of words: hash of the words: places of the items
+
+
+def item_index(items: list[tuple[int, str]]) -> ItemIndex:
+    """The index of ``(item_id, text)`` pairs."""
+    texts = pa.array([t for _, t in items], pa.string())
+    sets = list(shingle_sets(texts, SHINGLE_WORDS))
+    short: dict[int, dict[int, list[int]]] = {}
+    for words in range(1, SHINGLE_WORDS):
+        for place, found in enumerate(shingle_sets(texts, words, ordered=True)):
+            if len(found) == 1:  # an item of just so many words
+                short.setdefault(words, {}).setdefault(int(found[0]), []).append(place)
+    return ItemIndex([item_id for item_id, _ in items], sets, item_classes(sets), short)
+
+
+def _matches(column: pa.Array, index: ItemIndex) -> Iterator[list[dict]]:
     for part in slices(column):
         texts = list(shingle_sets(part, SHINGLE_WORDS, ordered=True))
         bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
         found: list[list[dict]] = [[] for _ in texts]
-        if bounds[-1] and classes:
-            for text, item in sorted(_candidates(np.concatenate(texts), bounds, classes)):
-                share = float(np.isin(sets[item], texts[text]).mean())
+        if bounds[-1] and index.classes:
+            for text, item in sorted(_candidates(np.concatenate(texts), bounds, index.classes)):
+                share = float(np.isin(index.sets[item], texts[text]).mean())
                 if share >= MIN_CONTAINMENT:
-                    found[text].append({"item_id": ids[item], "containment": share})
+                    found[text].append({"item_id": index.ids[item], "containment": share})
+        for words, known in index.short.items():
+            wanted = np.array(list(known), np.uint64)
+            for text, runs in enumerate(shingle_sets(part, words)):
+                for run in runs[np.isin(runs, wanted)]:
+                    found[text] += [{"item_id": index.ids[item], "containment": 1.0} for item in known[int(run)]]
         yield from found
 
 
 def _search(text: str, items: list[tuple[int, str]]) -> Column:
-    sets = list(shingle_sets(pa.array([t for _, t in items], pa.string()), SHINGLE_WORDS))
-    ids = [item_id for item_id, _ in items]
+    built: list[ItemIndex] = []  # filled by the first batch of each task
 
     @F.arrow_udf(MATCHES_TYPE)
     def search(column: pa.Array) -> pa.Array:
-        return pa.array(_matches(column, ids, sets, item_classes(sets)), _MATCHES_ARROW)
+        if not built:
+            built.append(item_index(items))
+        return pa.array(_matches(column, built[0]), _MATCHES_ARROW)
 
     return search.asNondeterministic()(F.col(text))
 
@@ -118,8 +146,10 @@ def add_matches(docs: DataFrame, items: DataFrame, matches: str, *, text: str =
     """``docs`` with an array of the test items that each text contains and how much of each.
 
     ``items`` has ``item_id`` and ``text``.  Words are runs of letters and
-    digits, without regard to case.  An item of fewer than five words, or a
-    null text on either side, matches nothing; repeated items each match.  The
+    digits, without regard to case; in scripts without blanks each character is
+    one.  An item of fewer than five words is found where its exact words
+    stand.  An item without words, or a null text on either side, matches
+    nothing; repeated items each match.  The
     items are read in blocks of about ``BLOCK_ITEMS``, each one pass.
     """
     items = items.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")

@@ -111,14 +111,32 @@ def byte_grams(column: pa.Array, size: int, bits: int) -> tuple[np.ndarray, np.n
     return (grams >> np.uint64(64 - bits)).astype(np.int64), starts, np.maximum(starts, offsets[1:] - size + 1)
 
 
+#: Characters of scripts written without blanks between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+#: First bytes of characters that may be signs beyond ASCII or belong to such a script.
+_MAY_BREAK = byte_table(bytes([0xC2, *range(0xE0, 0xF5)]))
+
+
+def with_word_breaks(column: pa.Array) -> pa.Array:
+    """Lower-case texts in which words are runs of letters and digits of any script.
+
+    Signs beyond ASCII, such as curly quotes and dashes, become blanks, and a
+    character of a script without blanks becomes a word.
+    """
+    lower = pc.utf8_lower(column.cast(pa.large_string()))
+    if not _MAY_BREAK[text_bytes(lower)[0]].any():
+        return lower
+    return pc.replace_substring_regex(pc.replace_substring_regex(lower, r"[\p{P}\p{S}\p{Z}]", " "), _UNSPACED, r" \1 ")
+
+
 def shingle_sets(column: pa.Array, size: int, *, ordered: bool = False, short: bool = False) -> Iterator[np.ndarray]:
     """For each text the hashes of its lower-case windows of ``size`` words.
 
-    They are distinct and sorted, or with ``ordered`` as they follow each other
+    Words are those of ``with_word_breaks``.  The hashes are distinct and sorted, or with ``ordered`` as they follow each other
     in the text.  A text of fewer words has none, or with ``short`` a single
     one of all its words.
     """
-    data, offsets = text_bytes(pc.utf8_lower(column.cast(pa.large_string())))
+    data, offsets = text_bytes(with_word_breaks(column))
     hashes, _, bounds = hashed_runs(data, offsets, WORD_BYTES)
     combined, _ = windows(hashes, bounds, size)
     for first, last in zip(bounds[:-1], bounds[1:]):
