@@ -60,12 +60,13 @@ class StoredMarts:
         call goes on with the marts that are behind.
         """
         runs = self.stars.log().select(F.col("run_id").alias("source")).distinct()
+        star = self.stars.star()
         for name, table in self.tables.items():
             for row in table.new_sources(runs).orderBy("source").collect():
-                self._add(name, table, row.source)
+                self._add(name, table, star, row.source)
 
-    def _add(self, name: str, table: KeyedTable, run: str) -> None:
-        keys, star = marts.MART_KEYS[name], self.stars.star()
+    def _add(self, name: str, table: KeyedTable, star: dict[str, DataFrame], run: str) -> None:
+        keys = marts.MART_KEYS[name]
         new = stored(new_totals(name, self.stars.tables["fact_sales"].read([run]), star), "new-totals")
         columns = (*marts.MART_SCHEMAS[name].names, *marts.TOTALS)
         updated, held = 0, 0
@@ -81,9 +82,9 @@ class StoredMarts:
             table_rows = mart_rows(name, marts.added_totals(both, *keys), star).select(*columns)
             write = table.merge
         added = new.count() - updated
-        report = self.warehouse.spark.createDataFrame(
-            [(name, added, updated, held + added)],
-            "table_name string, added_rows bigint, updated_rows bigint, row_count bigint",
+        numbers = {"added_rows": added, "updated_rows": updated, "row_count": held + added}
+        report = self.warehouse.spark.range(1).select(
+            F.lit(name).alias("table_name"), *[F.lit(n).cast("bigint").alias(c) for c, n in numbers.items()]
         )
         self.warehouse.save(report, f"marts/{name}/reports/{run}")
         write(table_rows, run)
