@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.spans import SPANS_TYPE, Span, find_spans, overlaps
+from starmart.llm.spans import SPANS_TYPE, Span, covered, find_spans, touches
 from starmart.llm.text import free_name
 from starmart.sources.tables import Warehouse
 
@@ -49,17 +49,18 @@ _HINT = (
 def find_secrets(text: str) -> list[Span]:
     """Secrets of one text by start, then kind; a form that meets a plain finding is not reported again.
 
-    A key block is left out only where a plain finding covers all of it.
+    A key block is left out only where plain findings cover all of it.
     """
     spans = [Span("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [Span("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [Span("hex", *m.span()) for m in _HEX.finditer(text)]
+    taken = covered(len(text), spans)
     formed = [Span(kind, *m.span(), True) for kind, form in _FORMS.items() for m in form.finditer(text)]
     spans += [
         span
         for span in formed
-        if not overlaps(span.start, span.end, spans)
-        or span.kind == "key_block" and not any(s.start <= span.start and span.end <= s.end for s in spans)
+        if not touches(taken, span.start, span.end)
+        or span.kind == "key_block" and taken.find(0, span.start, span.end) >= 0
     ]
     return sorted(spans, key=lambda s: (s.start, _ORDER[s.kind]))
 

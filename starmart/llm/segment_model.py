@@ -18,6 +18,8 @@ import numpy as np
 
 KINDS = ("none", "phone", "card", "ip")
 MAX_TOKENS = 5
+#: Digits of the personal numbers that are looked for.
+MIN_DIGITS, MAX_DIGITS = 9, 19
 EXAMPLES = 600
 EPOCHS = 8
 
@@ -46,6 +48,8 @@ def features(segment: str, tokens: int) -> list[str]:
         found.append("letters")
     if 13 <= len(digits) <= 19:
         found.append(f"luhn={luhn(digits)}")
+    if groups and all(len(g) == 4 and "1000" <= g < "2100" for g in groups):
+        found.append("years")
     if len(groups) == 4 and marks == ".":
         found.append(f"octets={all(int(g) < 256 for g in groups)}")
     return found
@@ -61,11 +65,14 @@ def _segments(tokens: list[str]) -> dict[tuple[int, int], list[str]]:
 
 
 def _score(names: list[str], tokens: int, weights: Weights) -> np.ndarray:
-    """Scores of one segment for each kind."""
+    """Scores of one segment for each kind: cards have a right check digit, and years are of no kind."""
     score = np.sum([weights[n] for n in names if n in weights] or [np.zeros(len(KINDS))], axis=0)
     if tokens > 1:
-        score = score.copy()
         score[0] = -np.inf  # tokens of no kind stand alone
+    if "luhn=True" not in names:
+        score[KINDS.index("card")] = -np.inf
+    if "years" in names:
+        score[1:] = -np.inf
     return score
 
 
@@ -78,14 +85,37 @@ def _follow(weights: Weights) -> np.ndarray:
     return np.array([weights.get(f"after={kind}", np.zeros(len(KINDS))) for kind in KINDS])
 
 
+def _digits_before(tokens: list[str]) -> np.ndarray:
+    """How many digits stand before each token, and in all."""
+    return np.cumsum([0, *(len(re.sub("[^0-9]+", "", token)) for token in tokens)])
+
+
+def stretches(tokens: list[str]) -> list[tuple[int, int]]:
+    """The parts of a run that segments with enough digits can cover; tokens between them are of no kind."""
+    digits = _digits_before(tokens)
+    change = np.zeros(len(tokens) + 1, np.int64)
+    for size in range(1, min(MAX_TOKENS, len(tokens)) + 1):
+        count = digits[size:] - digits[:-size]
+        first = np.flatnonzero((count >= MIN_DIGITS) & (count <= MAX_DIGITS))
+        change[first] += 1
+        change[first + size] -= 1
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(change) > 0))))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
 def best_cut(tokens: list[str], weights: Weights) -> list[tuple[int, int, str]]:
-    """The best segments of a run as (first token, token after the last, kind), without those of no kind."""
-    follow = _follow(weights)
+    """The best segments of a run as (first token, token after the last, kind), without those of no kind.
+
+    Segments of several tokens have as many digits as a personal number.
+    """
+    follow, digits = _follow(weights), _digits_before(tokens).tolist()
     best = np.full((len(tokens) + 1, len(KINDS)), -np.inf)
     best[0, 0] = 0
     back = np.zeros((len(tokens) + 1, len(KINDS), 2), np.int64)  # first token of the last segment, and the kind before it
     for b in range(1, len(tokens) + 1):
         for a in range(max(0, b - MAX_TOKENS), b):
+            if b - a > 1 and not MIN_DIGITS <= digits[b] - digits[a] <= MAX_DIGITS:
+                continue
             reach = best[a][:, None] + follow
             total = reach.max(axis=0) + _score(features(" ".join(tokens[a:b]), b - a), b - a, weights)
             for kind in np.flatnonzero(total > best[b]):

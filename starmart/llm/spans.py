@@ -41,8 +41,17 @@ def find_spans(find: Callable[[str], list[Span]], hint: str, column: pa.Array) -
     )
 
 
-def overlaps(start: int, end: int, spans: Iterable[Span]) -> bool:
-    return any(start < span.end and span.start < end for span in spans)
+def covered(length: int, spans: Iterable[Span]) -> bytearray:
+    """One byte per character of a text, 1 inside any of the spans."""
+    taken = bytearray(length)
+    for span in spans:
+        taken[span.start : span.end] = b"\1" * (span.end - span.start)
+    return taken
+
+
+def touches(taken: bytearray, start: int, end: int) -> bool:
+    """Whether a place meets a span that ``covered`` marked."""
+    return taken.find(1, start, end) >= 0
 
 
 def span_list(spans: str, *, plain: bool = False) -> Column:
