@@ -22,7 +22,7 @@ from starmart.llm import (
 )
 from starmart.llm.session import use_text_batches
 from starmart.llm.spans import plain_count, span_list
-from starmart.sources.tables import new_scratch_dir, read_table, scratch
+from starmart.sources.tables import Warehouse, new_scratch_dir, read_table
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +57,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts and digest of the plain kinds, and all spans."""
+    """Secrets of every document: counts and digest of the plain kinds, and all spans.
+
+    The ledger of scanned contents stays in the warehouse of ``data_dir``, so a
+    later run reads only what is new.
+    """
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    found = secret_scan.add_secrets(docs, scratch(spark, "secrets"), "secrets")
+    ledger = Warehouse.for_source(spark, data_dir).child("secret_scans")
+    found = secret_scan.add_secrets(docs, ledger, "secrets")
     return found.select(
         "doc_id",
         *[plain_count("secrets", kind).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS],

@@ -3,7 +3,7 @@
 Bayes' rule joins how likely the visible text is in each language, the
 language that the markup declares, and a prior for the page's host.  A host's
 prior leans on that of its address suffix, and a suffix's on all pages, the
-more so the fewer pages it has.
+more so the fewer pages it has.  A page's own text has no part in its prior.
 """
 
 from __future__ import annotations
@@ -88,8 +88,10 @@ def page_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; ``labelled`` has texts of
     known language.  A page without text, declaration or address is judged by
-    the evidence it has; null columns are no evidence.  Ties go to the language
-    that sorts first.  Without labelled texts every language is null.
+    the evidence it has; null columns are no evidence.  Texts are read whole,
+    and repeated rows give a row each.  Ties go to the language that sorts
+    first.  Without labelled texts every language is null; without pages there
+    are no rows.
     """
     models = text_models(labelled)
     langs = sorted(models)
@@ -101,7 +103,7 @@ def page_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
             *[f"CAST(NULL AS STRING) AS {name}" for name in ("text_lang", "declared_lang", "host")],
         )
     models = {lang: models[lang] for lang in langs}
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]{2})", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1))
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
     seen = stored(
         pages.select(
@@ -120,21 +122,26 @@ def page_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     overall = suffixes.agg(*[F.sum(f"s{n}").alias(n) for n in names]).first()
     total = sum(overall[n] or 0 for n in names)
 
-    def prior(own: list[str], wider: list[Column]) -> list[Column]:
-        pages_seen = sum((F.col(n) for n in own), F.lit(0.0))
-        return [(F.col(n) + PRIOR_PAGES * w) / (pages_seen + PRIOR_PAGES) for n, w in zip(own, wider)]
+    votes = hosts.join(suffixes, "suffix").select("host", *names, *[f"s{n}" for n in names])
+    voted = F.col("text_lang").isNotNull().cast("double")
 
-    everywhere = [F.lit(((overall[n] or 0) + 1) / (total + len(langs))) for n in names]
-    by_suffix = prior([f"s{n}" for n in names], everywhere)
-    priors = hosts.join(suffixes, "suffix").select("host", F.array(*prior(names, by_suffix)).alias("prior"))
+    def prior(k: int) -> Column:
+        """The prior of one language from the pages of the host, of the suffix and of all, without the page itself."""
+        own = F.coalesce((F.col("text_lang") == langs[k]).cast("double"), F.lit(0.0))
+        share = ((overall[names[k]] or 0) + 1 - own) / (total + len(langs) - voted)
+        for prefix in ("s", ""):
+            pages_seen = sum((F.col(prefix + n) for n in names), F.lit(0.0)) - voted
+            share = (F.col(prefix + names[k]) - own + PRIOR_PAGES * share) / (pages_seen + PRIOR_PAGES)
+        return share
 
     wrong = (1 - DECLARED_RIGHT) / max(1, len(langs) - 1)
     known = F.col("declared").isin(*langs)
     markup = F.array(
         *[F.when(~known, 1.0).when(F.col("declared") == lang, DECLARED_RIGHT).otherwise(wrong) for lang in langs]
     )
-    fused = seen.join(stored(priors, "priors"), "host").withColumn(
-        "fused", F.zip_with("scores", F.zip_with("prior", markup, lambda p, m: F.log(p * m)), lambda s, e: s + e)
+    priors = F.array(*[prior(k) for k in range(len(langs))])
+    fused = seen.join(stored(votes, "votes"), "host").withColumn(
+        "fused", F.zip_with("scores", F.zip_with(priors, markup, lambda p, m: F.log(p * m)), lambda s, e: s + e)
     )
     weight = F.aggregate("fused", F.lit(0.0), lambda total, s: total + F.exp(s - F.array_max("fused")))
     return fused.select(

@@ -17,7 +17,7 @@ from starmart.llm.spans import SPANS_TYPE, Span, covered, find_spans, touches
 from starmart.llm.text import free_name
 from starmart.sources.tables import Warehouse
 
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 BASE_KINDS = ("assign", "access", "hex")
 
 _ASSIGN = re.compile(
@@ -75,25 +75,28 @@ def secrets_in(text: str) -> Column:
     return scan(F.col(text))
 
 
-def add_secrets(files: DataFrame, ledger: Warehouse, secrets: str, *, text: str = "text") -> DataFrame:
+def add_secrets(
+    files: DataFrame, ledger: Warehouse, secrets: str, *, text: str = "text", rule_version: str = RULE_VERSION
+) -> DataFrame:
     """``files`` without their text, with an array of secret spans in column ``secrets``.
 
-    Contents new to ``ledger`` are scanned and added to it first.  Rows with
-    the same content share its findings; a null text counts as empty.
+    Contents that ``ledger`` lacks under ``rule_version`` are scanned and added
+    to it first.  Rows with the same content share its findings; a null text
+    counts as empty.
     """
     blob = free_name(files, "blob")
     address = F.sha2(F.coalesce(F.col(text).cast("binary"), F.lit(b"")), 256)
     contents = files.select(address.alias("blob"), F.col(text).alias("text"))
     if ledger.exists("findings"):
-        seen = ledger.load("findings").where(F.col("rule_version") == RULE_VERSION)
+        seen = ledger.load("findings").where(F.col("rule_version") == rule_version)
         contents = contents.join(seen, "blob", "left_anti")
     scanned = contents.dropDuplicates(["blob"]).select(
-        "blob", F.lit(RULE_VERSION).alias("rule_version"), secrets_in("text").alias("spans")
+        "blob", F.lit(rule_version).alias("rule_version"), secrets_in("text").alias("spans")
     )
     ledger.append(scanned, "findings")
     found = (
         ledger.load("findings")
-        .where((F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0))
+        .where((F.col("rule_version") == rule_version) & (F.size("spans") > 0))
         .dropDuplicates(["blob"])
         .select(F.col("blob").alias(blob), F.col("spans").alias(secrets))
     )

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm import (
     contamination,
+    jobs,
     language,
     length_packing,
     licences,
@@ -26,7 +27,7 @@ from starmart.llm import (
     tokens,
 )
 from starmart.llm.spans import find_spans
-from starmart.sources.tables import read_table, scratch
+from starmart.sources.tables import Warehouse, read_table, scratch
 
 WORDS = ["the", "house", "stands", "near", "a", "river", "and", "old", "trees", "where", "birds", "sing", "été", "日本"]
 
@@ -116,6 +117,9 @@ def test_unseen_contents_alone_are_scanned_and_reach_all_paths(spark):
         found = {r.doc_id: [tuple(s)[:3] for s in r.s] for r in secret_scan.add_secrets(files, ledger, "s").collect()}
         assert found == {1: [("assign", 2, 24)], 2: [("assign", 2, 24)], 3: [], 4: [], 5: [("hex", 0, 40)]}
         assert ledger.load("findings").count() == expected_rows
+    secret_scan.add_secrets(files, ledger, "s", rule_version="next")
+    assert ledger.load("findings").groupBy("rule_version").count().count() == 2
+    assert ledger.load("findings").count() == 8
 
 
 def test_key_blocks_cover_the_key():
@@ -205,6 +209,26 @@ def test_wrapped_notices_are_confirmed(spark, docs):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(50, 2, "gpl"), (51, 1, "gpl"), (52, 0, "mit")]
 
 
+def test_a_second_run_of_the_secrets_job_scans_nothing(spark, sf001):
+    first = jobs.secret_findings(spark, sf001).collect()
+    ledger = Warehouse.for_source(spark, sf001).child("secret_scans")
+    scanned = ledger.load("findings").count()
+    assert sorted(jobs.secret_findings(spark, sf001).collect()) == sorted(first)
+    assert ledger.load("findings").count() == scanned > 0
+
+
+def test_a_host_with_one_page_adds_nothing_to_its_own_evidence(spark, sf001):
+    documents = read_table(spark, sf001, "documents")
+    french = documents.where("lang = 'fr'").select("text").first().text
+    rows = [(1, "https://a.example/", f"<html lang='fil'>{french}</html>"), (2, "https://b.example/", "<html lang=fr-CA>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r for r in language.page_languages(pages, documents).collect()}
+    assert (found[1].declared_lang, found[1].lang) == ("fil", "fr")
+    assert (found[2].declared_lang, found[2].lang) == ("fr", "fr")
+    alone = language.page_languages(pages.where("page_id = 2"), documents).first()
+    assert alone.probability == pytest.approx(language.DECLARED_RIGHT)
+
+
 def test_page_languages_on_held_out_pages(spark, sf01):
     pages, documents = read_table(spark, sf01, "pages"), read_table(spark, sf01, "documents")
     found = language.page_languages(pages.selectExpr("page_id", "url", "regexp_replace(html, ' lang=', ' x=') AS html"), documents)
