@@ -2,8 +2,9 @@
 
 A logistic regression over hashed words and word pairs reads every line, and
 neighbouring lines together where a notice can be wrapped over them, and gives
-them to a licence family or to none.  Known notices of that family then confirm
-it: lines that share little with them are dropped.
+them to a licence family, to a licence that isn't known here, or to none.  Known
+notices then confirm a family: one of its own must fit better than those of all
+others, and what few families say, such as a licence's name, counts most.
 """
 
 from __future__ import annotations
@@ -33,6 +34,20 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ],
+    "artistic": ["Licensed under the Artistic License, Version 2.0"],
+    "eclipse": [
+        "Licensed under the Eclipse Public License, Version 2.0",
+        "made available under the terms of the Eclipse Public License v2.0",
+    ],
+    "boost": ["Distributed under the Boost Software License, Version 1.0"],
     "bsd": [
         "Licensed under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -46,6 +61,14 @@ NOTICES = {
     "public_domain": ["This work is dedicated to the public domain", "CC0 1.0 Universal Public Domain Dedication"],
     "reserved": ["All rights reserved", "Copyright 2020 the authors. All rights reserved"],
 }
+#: Notices of licences that aren't known here, without the licence's name.
+UNNAMED = [
+    "Licensed under the {} License, Version 2.0",
+    "Released under the {} License",
+    "This work is licensed under the {} Public License, version 1.1",
+    "made available under the terms of the {} Public License v2.0",
+    "Distributed under the {} Software License, Version 3",
+]
 #: Sentences about licences that aren't notices.
 OTHER = [
     "he lost his driving licence and had to pay a fee",
@@ -56,16 +79,20 @@ OTHER = [
     "the software was free of charge for any person at the school",
     "all the rights of the workers were discussed under the new law",
 ]
-FAMILIES = ("none", *NOTICES)
+UNKNOWN = "unknown"
+FAMILIES = ("none", *NOTICES, UNKNOWN)
 FEATURE_BITS = 16
 #: Texts whose paragraphs serve as examples without a notice.
 SAMPLE_TEXTS = 300
+#: Lines of these texts that are used, at most, and how much of each.
+SAMPLE_LINES = 10_000
+SAMPLE_CHARS = 1000
 EXAMPLES = 4000
 EPOCHS = 12
 MIN_PROBABILITY = 0.5
 #: Words of the longest notice: lines are read together while those between the first and the last have fewer.
 NOTICE_WORDS = max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
-#: Shares of a known notice that a paragraph needs to be reported, and to be confirmed.
+#: Weighted shares of a known notice that a paragraph needs to be reported, and to be confirmed.
 MIN_SHARE = 0.25
 CONFIRMED_SHARE = 0.6
 
@@ -118,6 +145,10 @@ def made_up_paragraph(draw: random.Random, plain: list[str]) -> tuple[str, int]:
     if draw.random() < 0.5:
         return draw.choice([draw.choice(plain), draw.choice(OTHER), some]), 0
     family = draw.randrange(1, len(FAMILIES))
+    if FAMILIES[family] == UNKNOWN:
+        letters = "abcdefghijklmnoprstuvwy"
+        name = ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(draw.randint(1, 3))]
+        return f"{some} {draw.choice(UNNAMED).format(' '.join(name))}", family
     notice = [w for w in draw.choice(NOTICES[FAMILIES[family]]).split() if draw.random() > 0.05]
     return f"{some} {' '.join(notice)}", family
 
@@ -148,12 +179,26 @@ def trained(plain: list[str], seed: int = 1) -> tuple[np.ndarray, float]:
     return weights, float(factors[int(np.argmax(fit))])
 
 
-def _notice_words() -> dict[int, list[np.ndarray]]:
-    known = {}
-    for family, notices in NOTICES.items():
-        features, bounds, _, _ = _paragraphs(pa.array(notices, pa.string()))
-        known[FAMILIES.index(family)] = [np.unique(features[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    return known
+class _Known:
+    """All known notices, to be compared with lines at once."""
+
+    def __init__(self) -> None:
+        notices = NOTICES | {UNKNOWN: [notice.replace("{} ", "") for notice in UNNAMED]}
+        texts = [notice for family in notices.values() for notice in family]
+        features, bounds, _, _ = _paragraphs(pa.array(texts, pa.string()))
+        self.family = np.array([FAMILIES.index(family) for family, own in notices.items() for _ in own])
+        self.features = np.unique(features)
+        self.has = np.array([np.isin(self.features, features[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
+        families = sum(self.has[self.family == k].any(axis=0).astype(int) for k in np.unique(self.family))
+        self.weights = self.has / families  # what many families say tells little
+
+    def compare(self, words: np.ndarray, family: int) -> tuple[float, float, bool]:
+        """How well lines fit the family's best notice, the weighted share they have of it, and whether no other family has as much."""
+        present = np.isin(self.features, words)
+        shares = self.weights @ present / self.weights.sum(axis=1)
+        fits = 2 * (self.has & present).sum(axis=1) / (self.has.sum(axis=1) + len(words))
+        own, named = self.family == family, self.family != FAMILIES.index(UNKNOWN)
+        return float(fits[own].max()), float(shares[own].max()), bool(shares[own].max() > shares[~own & named].max())
 
 
 def _joins(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -189,7 +234,7 @@ def _wrapped(
 
 
 def _found(column: pa.Array, weights: np.ndarray, factor: float) -> Iterator[list[dict]]:
-    known = _notice_words()
+    known = _Known()
     for part in slices(column):
         rows: list[list[dict]] = [[] for _ in range(len(part))]
         features, bounds, text_of, number = _paragraphs(part)
@@ -204,26 +249,24 @@ def _found(column: pa.Array, weights: np.ndarray, factor: float) -> Iterator[lis
                     words = features[bounds[line] : bounds[line + count]].copy()
                     words[bounds[line + 1 : line + count] - 1 - bounds[line], 1] = joins[line : line + count - 1]
                     words = np.unique(words)
-                    shared = [(int(np.isin(notice, words).sum()), len(notice)) for notice in known[family[n]]]
-                    share = max(have / size for have, size in shared)
+                    fit, share, best = known.compare(words, int(family[n]))
                     if share >= MIN_SHARE:
-                        fit = max(2 * have / (size + len(words)) for have, size in shared)
-                        hits.append((-fit, count, line, int(family[n]), float(chance[n].max()), share))
-        taken: set[tuple[int, int]] = set()
+                        hits.append((-fit, count, line, int(family[n]), float(chance[n].max()), share, best))
+        taken: set[int] = set()
         chosen = []
-        for _, count, line, family, chance, share in sorted(hits):  # the lines that fit a notice best, each line once
-            own = {(family, k) for k in range(line, line + count)}
+        for _, count, line, family, chance, share, best in sorted(hits):  # the lines that fit a notice best, each line once
+            own = set(range(line, line + count))
             if taken.isdisjoint(own):
                 taken |= own
-                chosen.append((line, family, chance, share))
-        for line, family, chance, share in sorted(chosen):
+                chosen.append((line, family, chance, share, best))
+        for line, family, chance, share, best in sorted(chosen):
             rows[text_of[line]].append(
                 {
                     "paragraph": int(number[line]),
                     "family": FAMILIES[family],
                     "probability": chance,
                     "similarity": share,
-                    "confirmed": share >= CONFIRMED_SHARE,
+                    "confirmed": best and share >= CONFIRMED_SHARE and FAMILIES[family] != UNKNOWN,
                 }
             )
         yield from rows
@@ -234,19 +277,26 @@ def licence_notices(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_i
 
     ``paragraph`` is the notice's first line, counted from 0, empty ones too.
     ``similarity`` is the share of a known notice's words and word pairs that
-    its lines have.
-    Texts without words, null ones included, have no notice; repeated rows give
-    their notices each.
+    its lines have, each counting the less the more families use it.  Notices
+    of licences that aren't known here are of family "unknown", never confirmed.
+    Texts are read whole.  Those without words, null ones included, have no
+    notice; repeated rows give their notices each.
     """
-    short = docs.where(F.length(text).between(1, 10_000))
-    chosen = short.select(F.xxhash64(text).alias("h")).orderBy("h").limit(SAMPLE_TEXTS).collect()
-    sample = short.where(F.xxhash64(text).isin([row.h for row in chosen])).select(text).distinct()
+    full = docs.where(F.length(text) > 0)
+    chosen = full.select(F.xxhash64(text).alias("h")).distinct().orderBy("h").limit(SAMPLE_TEXTS).collect()
+    lines = (
+        full.where(F.xxhash64(text).isin([row.h for row in chosen]))
+        .select(F.explode(F.split(text, "\n")).alias("line"))
+        .select(F.substring("line", 1, SAMPLE_CHARS).alias("line"))
+        .distinct()
+        .orderBy(F.xxhash64("line"), "line")
+        .limit(SAMPLE_LINES)
+    )
     known = [set(n.lower().split()) for notices in NOTICES.values() for n in notices]
     plain = [
-        line
-        for row in sample.collect()
-        for line in row[0].split("\n")
-        if line.strip() and all(len(n & set(line.lower().split())) < len(n) / 2 for n in known)
+        row.line
+        for row in lines.collect()
+        if row.line.strip() and all(len(n & set(row.line.lower().split())) < len(n) / 2 for n in known)
     ]
     weights, factor = trained(sorted(plain))
 
