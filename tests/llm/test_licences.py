@@ -1,4 +1,4 @@
-"""Licence families against notices in wordings that the models were not fitted on."""
+"""Licence families: notices with other words around or inside them, and notices of licences without examples."""
 
 from __future__ import annotations
 
