@@ -570,13 +570,14 @@ def stock_cover_by_product(staged: DataFrame, days: int = 90) -> DataFrame:
     """Latest stock of every product and how many days it lasts at the rate of the last ``days`` days.
 
     The days end with the latest landing.  The latest line with a stock value
-    counts, and of lines that tie there the smallest stock.  Products without
+    counts, and of lines that tie there, such as ids 7 and 07, the smallest stock.  Products without
     recent sales stay, with no cover.
     """
     stock = parse_int("product_quantity")
     number = F.col("id").try_cast("decimal(38,0)")
     line = F.struct(
-        "received_at", "source_file", number.isNull().alias("no_number"), number.alias("number"), "id",
+        "received_at", "source_file", number.isNull().alias("no_number"), number.alias("number"),
+        F.when(number.isNull(), F.col("id")).alias("text_id"),
         (-stock.cast("long")).alias("less_stock"),
     )
     as_of = staged.select(F.max("received_at").cast("date")).scalar()

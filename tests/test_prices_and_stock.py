@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from starmart.functions.parsing import parse_int
+from starmart.operators import analytics
 from starmart.plans import analytics_jobs
 from starmart.plans.inputs import staged_records
 
@@ -54,7 +55,7 @@ def test_stock_cover_by_product(spark, odd, lines):
         if r.stock is not None:
             number = int(r.id) if r.id and r.id.strip().isdigit() else None
             order = (
-                r.received_at or datetime.datetime.min, r.source_file or "", number is None, number or 0, r.id or "", -r.stock
+                r.received_at or datetime.datetime.min, r.source_file or "", number is None, number or 0, (r.id or "") * (number is None), -r.stock
             )
             latest[r.product_id] = max(latest.get(r.product_id, order), order)
     found = {r.product_id: tuple(r)[1:] for r in analytics_jobs.stock_cover_by_product(spark, odd).collect()}
@@ -63,3 +64,13 @@ def test_stock_cover_by_product(spark, odd, lines):
         expected = -latest[product][-1] if product in latest else None
         assert (stock, sold) == (expected, units[product])
         assert cover == (pytest.approx(stock * 90 / sold) if stock is not None and sold > 0 else None)
+
+
+def test_ids_that_are_equal_as_numbers_tie(spark):
+    landed = datetime.datetime(2024, 1, 1)
+    rows = [(1, "7", "5", landed), (1, "07", "9", landed), (2, "07", "5", landed), (2, "7", "9", landed)]
+    staged = spark.createDataFrame(
+        [(p, i, q, at, "a.csv", at.date(), 1) for p, i, q, at in rows],
+        "product_id long, id string, product_quantity string, received_at timestamp, source_file string, sale_date date, quantity int",
+    )
+    assert {r.product_id: r.stock for r in analytics.stock_cover_by_product(staged).collect()} == {1: 5, 2: 5}
