@@ -284,6 +284,12 @@ def fact_sales(staged: DataFrame) -> DataFrame:
     )
 
 
+def star_columns() -> list[str]:
+    """The staged columns that the star tables are built from, each once."""
+    of_dimensions = [c for spec in ENTITY_DIMENSIONS for c in (spec.key, *[column for _, column in spec.attributes])]
+    return list(dict.fromkeys([*of_dimensions, "sale_date", "quantity", "total_price"]))
+
+
 def build_star(staged: DataFrame) -> dict[str, DataFrame]:
     """All seven star tables from one staged frame, dimensions first."""
     tables = {spec.table: spec.build(staged) for spec in ENTITY_DIMENSIONS}

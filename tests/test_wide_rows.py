@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starmart.functions.parsing import parse_int, text_digest, trim_space
 from starmart.functions.record import RECORD_COLUMNS
 from starmart.operators.quality import duplicate_sale_lines
-from starmart.sources.tables import read_table
+from starmart.plans.model import store_star
+from starmart.sources.session import METHOD_SIZE_CONF
+from starmart.sources.tables import read_table, scratch
 
 
 def test_white_space_is_trimmed_as_unicode_has_it(spark):
@@ -31,3 +35,13 @@ def test_duplicate_lines_are_found_without_shuffling_their_text(spark, sf001):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     groups = [line for line in plan.splitlines() if "Aggregate" in line]
     assert groups and not any(f"{c}#" in line for line in groups for c in RECORD_COLUMNS if c != "id")
+
+
+def test_star_build_stores_only_the_columns_it_needs(spark, sf001):
+    records = read_table(spark, sf001, "sale_records")
+    assert spark.conf.get(METHOD_SIZE_CONF) == "8000"
+    warehouse = scratch(spark, "narrow-star")
+    tables = store_star(spark, records.where(F.col("id") == "1"), warehouse)
+    assert tables["fact_sales"].count() == records.where(F.col("id") == "1").count()
+    staged = warehouse.load("staged_sales").columns
+    assert "product_description" in staged and not {"sale_total_price", "sale_customer_id", "received_at"} & set(staged)
