@@ -2,42 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.relational import global_positions
+from starmart.sources.tables import stored
 
 CUBE_COLUMNS = ("store_country", "product_category", "customer_pet_type", "sale_year")
+SUBSETS = [s for n in range(len(CUBE_COLUMNS) + 1) for s in combinations(CUBE_COLUMNS, n)]
+
+
+def _cells(value: Callable[[str], Column]) -> list[Column]:
+    """The sixteen cells that a combination of values counts in, one per subset of the columns."""
+    types = dict.fromkeys(CUBE_COLUMNS, "string") | {"sale_year": "int"}
+    return [
+        F.struct(
+            F.lit(",".join(subset) or "total").alias("grouped_by"),
+            *[(value(c) if c in subset else F.lit(None).cast(types[c])).alias(c) for c in CUBE_COLUMNS],
+        )
+        for subset in SUBSETS
+    ]
 
 
 def customer_count_cube(staged: DataFrame) -> DataFrame:
     """Customers and lines for each subset of ``CUBE_COLUMNS``; ``grouped_by`` names the subset.
 
-    Customers are numbered once, and each finest combination keeps them as
-    bitmaps.  A subtotal is the union of its parts' bitmaps, so no level counts
-    customers anew from the sales.
+    Each customer's combinations of values are brought together once.  The
+    customer then counts once in every cell that they touch, so what crosses
+    the last shuffle is one row per cell and task.
     """
     rows = staged.select("customer_id", *CUBE_COLUMNS[:3], F.year("sale_date").alias("sale_year"))
-    lines = rows.groupBy("customer_id", *CUBE_COLUMNS).agg(F.count("*").alias("lines"))
-    numbers = global_positions(rows.select("customer_id").distinct(), [F.col("customer_id").asc()], "number")
-    number = F.col("number") + 1
-    parts = (
-        lines.join(numbers, "customer_id")
-        .groupBy(*CUBE_COLUMNS, F.bitmap_bucket_number(number).alias("span"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("customers"), F.sum("lines").alias("lines"))
-    )
-    subsets = [list(s) for n in range(len(CUBE_COLUMNS) + 1) for s in combinations(CUBE_COLUMNS, n)]
-    level = F.grouping_id(*CUBE_COLUMNS, "span").alias("level")
-    spans = parts.groupingSets([[*s, "span"] for s in subsets], *CUBE_COLUMNS, "span").agg(
-        level, F.bitmap_or_agg("customers").alias("customers"), F.sum("lines").alias("lines")
+    lines = stored(rows.groupBy("customer_id", *CUBE_COLUMNS).agg(F.count("*").alias("lines")), "customer-combinations")
+    bought = lines.groupBy("customer_id").agg(F.collect_list(F.struct(*CUBE_COLUMNS)).alias("bought"))
+    # As text, cells are compared by hash: a customer with very many combinations costs no pairwise comparisons.
+    touched = F.flatten(F.transform("bought", lambda b: F.array(*[F.to_json(cell) for cell in _cells(b.getField)])))
+    customers = (
+        bought.select(F.explode(F.array_distinct(touched)).alias("cell")).groupBy("cell").agg(F.count("*").alias("customers"))
     )
-    # A column's bit in the level is set when the grouping leaves it out; the last bit is the span's.
-    weights = {c: 1 << (len(CUBE_COLUMNS) - n) for n, c in enumerate(CUBE_COLUMNS)}
-    names = F.concat_ws(",", *[F.when(F.col("level").bitwiseAND(F.lit(w)) == 0, F.lit(c)) for c, w in weights.items()])
-    return (
-        spans.groupBy("level", *CUBE_COLUMNS)
-        .agg(F.sum(F.bitmap_count("customers")).alias("customers"), F.sum("lines").alias("sales"))
-        .select(F.when(names == "", F.lit("total")).otherwise(names).alias("grouped_by"), *CUBE_COLUMNS, "customers", "sales")
+    combinations_sold = lines.groupBy(*CUBE_COLUMNS).agg(F.sum("lines").alias("lines"))
+    sales = (
+        combinations_sold.select(F.explode(F.array(*_cells(F.col))).alias("cell"), "lines")
+        .groupBy("cell")
+        .agg(F.sum("lines").alias("sales"))
+        .select(F.to_json("cell").alias("text"), "cell", "sales")
     )
+    return sales.join(customers.withColumnRenamed("cell", "text"), "text").select("cell.*", "customers", "sales")
