@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import MONEY_TYPE
-from starmart.operators.star import stage_sales
+from starmart.functions.parsing import MONEY_TYPE, hash_key, parse_date, parse_decimal
+from starmart.functions.record import CUSTOMER_KEY
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.tables import Warehouse, stored
 
 GAP_DAYS = 30
+#: The landed columns that spells are drawn from.
+SPELL_COLUMNS = (*CUSTOMER_KEY, "sale_date", "sale_total_price")
 
 
 def customer_days(lines: DataFrame) -> DataFrame:
     """Sales and revenue per customer and sale date; undated lines are left out."""
-    dated = stage_sales(lines).where(F.col("sale_date").isNotNull())
-    return dated.groupBy("customer_id", "sale_date").agg(
+    sold = lines.select(
+        hash_key(*CUSTOMER_KEY).alias("customer_id"),
+        parse_date("sale_date").alias("sale_date"),
+        parse_decimal("sale_total_price").alias("total_price"),
+    )
+    return sold.where(F.col("sale_date").isNotNull()).groupBy("customer_id", "sale_date").agg(
         F.count("*").alias("sales"), F.sum("total_price").cast(MONEY_TYPE).alias("revenue")
     )
 
