@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +110,25 @@ def test_sequences_match_a_search_of_all(staged):
                 want[sequence] = (n, n / len(early))
     assert want and got == want
     assert sequences.frequent_purchase_sequences(frame.where(F.lit(False))).count() == 0
+
+
+def test_sequences_are_counted_without_storing_those_of_each_customer(spark, monkeypatch):
+    tables, stored = [], sequences.stored
+    monkeypatch.setattr(sequences, "stored", lambda df, name: tables.append(name) or stored(df, name))
+    rows = [(buyer, datetime(2024, 1, day), category) for buyer in (1, 2) for day, category in ((1, "toys"), (2, "food"), (3, "toys"))]
+    frame = spark.createDataFrame(rows, "customer_id long, sale_date timestamp, product_category string")
+    found = sequences.frequent_purchase_sequences(frame.withColumn("sale_date", F.to_date("sale_date")))
+    assert {tuple(r.sequence) for r in found.collect()} == {("toys", "food"), ("food", "toys"), ("toys", "toys"), ("toys", "food", "toys")}
+    assert tables == ["purchase-days", "purchases"]
+
+
+@pytest.mark.parametrize("rows", [1, 3, 1000])
+def test_sequences_are_lengthened_block_by_block(monkeypatch, rows):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", rows)
+    span = sequences.DAY_SPAN
+    bought = pa.array([[1, 5, span + 3], [], [2, span + 2], [4, span + 1, span + 9]], pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([bought], ["bought"])
+    (pairs,) = sequences._supporters([], 2)([batch])
+    assert pairs.to_pydict() == {"code": [0, 1, 2, 3], "customers": [1, 2, 2, 1]}
+    (longer,) = sequences._supporters([np.array([1, 2])], 2)([batch])
+    assert longer.to_pydict() == {"code": [0, 3], "customers": [1, 1]}
