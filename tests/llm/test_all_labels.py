@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starmart.llm import quality
 from starmart.llm.quality import add_verdicts
 
 
@@ -18,3 +19,12 @@ def test_no_label_is_left_out(spark):
         return sorted(add_verdicts(docs, labels, "v").select("doc_id", "v.log_ratio", "v.kept").collect())
 
     assert verdicts(named) == verdicts(named.unionByName(others))
+
+
+def test_scores_meet_the_labels_without_their_texts(spark, monkeypatch):
+    plans, cut = [], quality._cut
+    monkeypatch.setattr(quality, "_cut", lambda scored: plans.append(scored._jdf.queryExecution().optimizedPlan().toString()) or cut(scored))
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words of text "), "id").alias("text"))
+    labels = spark.range(40).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    assert add_verdicts(docs, labels, "verdict").count() == 40
+    assert 0 <= plans[0].index("Join") < plans[0].index("ArrowEvalPython")
