@@ -75,6 +75,20 @@ def test_parse_double(spark):
     assert got[1:] == [4.5, None, 2.5, None, 3.0]
 
 
+def test_plainly_written_numbers_need_no_pattern(spark):
+    lines = spark.createDataFrame([("7", "4.5")], "n string, x string")
+    for parsed in (parse_int("n"), parse_double("x")):
+        plan = lines.select(parsed)._jdf.queryExecution().analyzed().toString()
+        first_branch = plan.split("THEN")[0]
+        assert "CASE WHEN" in first_branch and "RLIKE" not in first_branch
+
+
+def test_numbers_mean_the_same_however_they_are_written(spark):
+    assert _one_column(spark, ["7", "+7", "007", "7.0", "\u20037", "-0", "\x007"], parse_int) == [7, 7, 7, 7, 7, 0, None]
+    texts = ["4.5", "4.50", "+4.5", "1.0E10", "1e10", "-0.0", "Infinity", "-Infinity", "1e999", "0x1p3"]
+    assert _one_column(spark, texts, parse_double) == [4.5, 4.5, 4.5, 1e10, 1e10, 0.0, None, None, None, None]
+
+
 DATE_CASES = [
     ("1/5/2021", dt.date(2021, 1, 5)),
     ("01/05/2021", dt.date(2021, 1, 5)),
