@@ -144,7 +144,7 @@ class IncrementalStar:
         return 0 if top is None else int(top)
 
     def _append(self, staged: DataFrame, run_id: str, first_sale_id: int, existing: dict[str, DataFrame] | None) -> None:
-        built = star.build_star(stored(staged, "staged-batch"))
+        built = star.build_star(stored(staged.select(*star.star_columns()), "staged-batch"))
         for spec in star.ENTITY_DIMENSIONS:
             rows = built[spec.table]
             if existing is not None:
